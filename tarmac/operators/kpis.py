@@ -199,3 +199,57 @@ SELECT airline, count(arr_delay) AS measured,
        CAST(quantile_cont(arr_delay, 0.5) AS DOUBLE) AS median_arr_delay
 FROM flights GROUP BY airline
 """)
+
+
+def departure_delay_by_origin(flights: DataFrame, threshold: int = 15) -> DataFrame:
+    """Per origin: departures, mean departure delay and the share leaving ``threshold``+ minutes late."""
+    measured = F.count("dep_delay")
+    late = F.count(F.when(F.col("dep_delay") >= threshold, 1))
+    return flights.groupBy("origin").agg(
+        F.count(F.lit(1)).alias("departures"),
+        F.avg("dep_delay").alias("avg_dep_delay"),
+        F.when(measured > 0, late / measured).alias("delayed_share"),
+    )
+
+
+def arrivals_by_dest(flights: DataFrame) -> DataFrame:
+    """Per destination: arriving rows (cancelled included), mean arrival delay, diversions."""
+    return flights.groupBy("dest").agg(
+        F.count(F.lit(1)).alias("arrivals"),
+        F.avg("arr_delay").alias("avg_arr_delay"),
+        F.count(F.when(F.col("diverted") == 1, 1)).alias("diverted_flights"),
+    )
+
+
+def cancellation_codes(flights: DataFrame) -> DataFrame:
+    """How cancelled rows split over the reason codes (null its own row).
+
+    The share divides by the total over the (at most a handful of) code groups.
+    """
+    per_code = (
+        flights.where(F.col("cancelled") == 1)
+        .groupBy(F.col("cancellation_code"))
+        .agg(F.count(F.lit(1)).alias("cancelled_flights"))
+    )
+    total = per_code.select(F.sum("cancelled_flights")).scalar()
+    return per_code.select("cancellation_code", "cancelled_flights", (F.col("cancelled_flights") / total).alias("share"))
+
+
+DEPARTURE_DELAY_BY_ORIGIN_SQL = over_clean_flights("""
+SELECT origin, count(*) AS departures, avg(dep_delay) AS avg_dep_delay,
+       CASE WHEN count(dep_delay) > 0
+            THEN CAST(count(*) FILTER (WHERE dep_delay >= 15) AS DOUBLE) / count(dep_delay) END AS delayed_share
+FROM flights GROUP BY origin
+""")
+
+ARRIVALS_BY_DEST_SQL = over_clean_flights("""
+SELECT dest, count(*) AS arrivals, avg(arr_delay) AS avg_arr_delay,
+       count(*) FILTER (WHERE diverted = 1) AS diverted_flights
+FROM flights GROUP BY dest
+""")
+
+CANCELLATION_CODES_SQL = over_clean_flights("""
+SELECT cancellation_code, count(*) AS cancelled_flights,
+       count(*) / sum(count(*)) OVER () AS share
+FROM flights WHERE cancelled = 1 GROUP BY cancellation_code
+""")

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.operators import causes, kpis, routes, search, traffic
+from tarmac.operators import approx, causes, kpis, network, quality, rotations, routes, search, timeseries, traffic, versions
+from tarmac.plans.dashboard import render_dashboard
 from tarmac.sources.airports import load_airports
 from tarmac.sources.flights import clean_flights, load_flights, read_flight_records
 from tarmac.sources.searches import load_searches
@@ -201,3 +202,125 @@ def search_demand_by_origin_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 def search_volume_by_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.search_volume_by_day(load_searches(spark, data_dir), load_flights(spark, data_dir))
+
+
+# ------------------------------------------------------------------ airports and days
+def departure_delay_by_origin_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return kpis.departure_delay_by_origin(load_flights(spark, data_dir))
+
+
+def arrivals_by_dest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return kpis.arrivals_by_dest(load_flights(spark, data_dir))
+
+
+def cancellation_codes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return kpis.cancellation_codes(load_flights(spark, data_dir, extra=True))
+
+
+def rolling_7day_delay_by_origin_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeseries.rolling_7day_delay_by_origin(load_flights(spark, data_dir))
+
+
+def delay_anomaly_days_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeseries.delay_anomaly_days(load_flights(spark, data_dir))
+
+
+def worst_day_per_airport_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeseries.worst_day_per_airport(load_flights(spark, data_dir))
+
+
+# ------------------------------------------------------------------ deliveries and versions
+def dedupe_flight_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return versions.dedupe_flight_records(read_flight_records(spark, data_dir))
+
+
+def latest_flight_version_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return versions.latest_flight_version(load_flights(spark, data_dir))
+
+
+def kpi_summary_latest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return versions.kpi_summary_latest(load_flights(spark, data_dir))
+
+
+def duplicate_flight_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return versions.duplicate_flight_report(load_flights(spark, data_dir))
+
+
+def file_quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.file_quality_report(read_flight_records(spark, data_dir))
+
+
+def quarantine_bad_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.quarantine_bad_records(read_flight_records(spark, data_dir))
+
+
+def column_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.column_profile(read_flight_records(spark, data_dir))
+
+
+def delivery_lag_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.delivery_lag_report(load_flights(spark, data_dir))
+
+
+def cancelled_flight_list_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.cancelled_flight_list(load_flights(spark, data_dir, extra=True))
+
+
+# ------------------------------------------------------------------ aircraft rotations
+def tail_rotations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rotations.tail_rotations(load_flights(spark, data_dir, extra=True))
+
+
+def late_aircraft_chain_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rotations.late_aircraft_chain(load_flights(spark, data_dir, extra=True))
+
+
+def aircraft_utilization_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rotations.aircraft_utilization(load_flights(spark, data_dir, extra=True))
+
+
+def connecting_itineraries_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rotations.connecting_itineraries(load_flights(spark, data_dir, extra=True))
+
+
+# ------------------------------------------------------------------ route network
+def route_network_pagerank_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network.route_network_pagerank(load_flights(spark, data_dir))
+
+
+def route_network_components_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network.route_network_components(load_flights(spark, data_dir))
+
+
+def min_legs_from_airport_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reach from the busiest origin."""
+    return network.min_legs_from_airport(load_flights(spark, data_dir))
+
+
+# ------------------------------------------------------------------ dashboard
+def dashboard_render_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All four panels over one snapshot; returns the headline row (the panels ride on
+    :func:`tarmac.plans.dashboard.render_dashboard`)."""
+    board = render_dashboard(load_flights(spark, data_dir), load_airports(spark, data_dir, missing_ok=True))
+    return board.kpis
+
+
+# ------------------------------------------------------------------ approximate aggregates
+def approx_delay_quantiles_by_route_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_delay_quantiles_by_route(load_flights(spark, data_dir))
+
+
+def approx_median_delay_by_origin_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_median_delay_by_origin(load_flights(spark, data_dir))
+
+
+def approx_distinct_flights_by_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_flights_by_day(load_flights(spark, data_dir))
+
+
+def approx_distinct_tails_by_airline_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_tails_by_airline(read_flight_records(spark, data_dir))
+
+
+def approx_heavy_routes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_heavy_routes(read_flight_records(spark, data_dir))
