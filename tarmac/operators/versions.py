@@ -42,19 +42,24 @@ def keyed_flights(flights: DataFrame) -> DataFrame:
     )
 
 
-def latest_flight_version(flights: DataFrame) -> DataFrame:
-    """One row per flight: its latest delivery (greatest ``loaded_at``, then ``source_file``).
+def latest_by_key(keyed: DataFrame) -> DataFrame:
+    """Keep, per flight key, the row with the greatest (``loaded_at``, ``source_file``).
 
     A max over a struct led by the version order picks the row in one aggregate; the
-    remaining struct fields only settle exact repeats, any of which serves.
+    remaining struct fields only settle rows tied on both, deterministically.  The
+    choice is associative and idempotent, so it can merge batches in any grouping.
     """
-    keyed = keyed_flights(flights)
     best = F.max(F.struct("loaded_at", "source_file", *[c for c in VERSION_COLUMNS if c not in ("loaded_at", "source_file")]))
     return keyed.groupBy(*FLIGHT_KEY).agg(best.alias("v")).select(
         *FLIGHT_KEY, *[F.col(f"v.{c}").alias(c) for c in VERSION_COLUMNS]
     )
 
 
+def latest_flight_version(flights: DataFrame) -> DataFrame:
+    """One row per flight: its latest delivery, so revision files replace earlier rows."""
+    return latest_by_key(keyed_flights(flights))
+
+
 def kpi_summary_latest(flights: DataFrame) -> DataFrame:
     """Headline figures over the latest version of each flight."""
     return kpi_summary(latest_flight_version(flights))
