@@ -42,16 +42,17 @@ def keyed_flights(flights: DataFrame) -> DataFrame:
     )
 
 
-def latest_by_key(keyed: DataFrame) -> DataFrame:
+def latest_by_key(keyed: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Keep, per flight key, the row with the greatest (``loaded_at``, ``source_file``).
 
     A max over a struct led by the version order picks the row in one aggregate; the
     remaining struct fields only settle rows tied on both, deterministically.  The
     choice is associative and idempotent, so it can merge batches in any grouping.
     """
-    best = F.max(F.struct("loaded_at", "source_file", *[c for c in VERSION_COLUMNS if c not in ("loaded_at", "source_file")]))
+    payload = [c for c in VERSION_COLUMNS if c not in ("loaded_at", "source_file")] + list(extra or [])
+    best = F.max(F.struct("loaded_at", "source_file", *payload))
     return keyed.groupBy(*FLIGHT_KEY).agg(best.alias("v")).select(
-        *FLIGHT_KEY, *[F.col(f"v.{c}").alias(c) for c in VERSION_COLUMNS]
+        *FLIGHT_KEY, *[F.col(f"v.{c}").alias(c) for c in VERSION_COLUMNS + list(extra or [])]
     )
 
 

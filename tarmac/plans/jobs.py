@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.operators import approx, causes, kpis, network, quality, rotations, routes, search, timeseries, traffic, versions
+from tarmac.operators import approx, causes, models, kpis, network, quality, rotations, routes, search, timeseries, traffic, versions
 from tarmac.plans.dashboard import render_dashboard
 from tarmac.sources.airports import load_airports
 from tarmac.sources.flights import clean_flights, load_flights, read_flight_records
@@ -324,3 +324,16 @@ def approx_distinct_tails_by_airline_job(spark: SparkSession, data_dir: str) ->
 
 def approx_heavy_routes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_heavy_routes(read_flight_records(spark, data_dir))
+
+
+# ------------------------------------------------------------------ models
+def cancellation_risk_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.cancellation_risk_model(load_flights(spark, data_dir, extra=True))
+
+
+def arrival_delay_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.arrival_delay_model(load_flights(spark, data_dir, extra=True))
+
+
+def airport_delay_clusters_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.airport_delay_clusters(load_flights(spark, data_dir), load_airports(spark, data_dir))
