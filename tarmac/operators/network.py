@@ -8,7 +8,7 @@ short and lets a lost executor recompute one step instead of the whole history.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.session import materialize
@@ -33,52 +33,76 @@ def route_nodes(flights: DataFrame) -> DataFrame:
     )
 
 
+def route_graph(flights: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(nodes, weighted edges) from one scan: rows per (origin, dest) pair, nulls included,
+    checkpointed once; both are then derived from that small table."""
+    pairs = materialize(
+        flights.groupBy(F.col("origin").alias("src"), F.col("dest").alias("dst")).agg(
+            F.count(F.lit(1)).alias("weight")
+        )
+    )
+    nodes = materialize(route_nodes(pairs.select(F.col("src").alias("origin"), F.col("dst").alias("dest"))))
+    edges = pairs.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+    return nodes, edges
+
+
 def route_network_pagerank(
-    flights: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_iter: int = 200, check_every: int = 5
+    flights: DataFrame, damping: float = 0.85, tol: float = 1e-7, max_iter: int = 300, steps_per_check: int = 10
 ) -> DataFrame:
     """PageRank over flight-weighted directed routes; dangling mass spreads evenly.
 
-    Power iteration until the largest change of a step falls below ``tol``.
+    Each step is one join and one aggregate.  Nodes without out-edges get an edge to a
+    null destination, so the same aggregate also yields the dangling mass, which a
+    window over the (airport-sized) step result spreads to every node.  Steps are
+    chained ``steps_per_check`` at a time between checkpoints; iteration stops when no
+    value changes by more than ``tol`` relative to itself.
     """
-    nodes = materialize(route_nodes(flights))
-    edges = route_edges(flights)
-    out_weight = edges.groupBy("src").agg(F.sum("weight").alias("out_w"))
-    links = materialize(
-        edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("out_w")).alias("p"))
-    )
+    nodes, edges = route_graph(flights)
     n = nodes.count()
     if n == 0:
         return nodes.select("airport", F.lit(None).cast("double").alias("pagerank"))
-    dangling_nodes = nodes.join(out_weight, nodes["airport"] == out_weight["src"], "left_anti")
+    out_weight = edges.groupBy("src").agg(F.sum("weight").alias("out_w"))
+    dangling = nodes.join(out_weight, nodes["airport"] == out_weight["src"], "left_anti").select(
+        F.col("airport").alias("src"), F.lit(None).cast("string").alias("dst"), F.lit(1.0).alias("p")
+    )
+    links = materialize(
+        edges.join(out_weight, "src")
+        .select("src", "dst", (F.col("weight") / F.col("out_w")).alias("p"))
+        .unionByName(dangling)
+    )
     ranks = materialize(nodes.select("airport", F.lit(1.0 / n).alias("pagerank")))
-    for step in range(1, max_iter + 1):
-        flow = (
-            links.join(ranks, links["src"] == ranks["airport"])
-            .groupBy("dst")
-            .agg(F.sum(F.col("pagerank") * F.col("p")).alias("inflow"))
-        )
-        dangling = ranks.join(dangling_nodes, "airport", "left_semi").select(
-            F.coalesce(F.sum("pagerank"), F.lit(0.0))
-        )
-        new = nodes.join(flow, nodes["airport"] == flow["dst"], "left").select(
-            "airport",
-            (
-                F.lit((1 - damping) / n)
-                + damping * (F.coalesce("inflow", F.lit(0.0)) + dangling.scalar() / F.lit(float(n)))
-            ).alias("pagerank"),
-        )
-        new = materialize(new)
-        if step % check_every == 0 or step == max_iter:
-            change = (
-                new.join(ranks.withColumnRenamed("pagerank", "old"), "airport")
-                .select(F.max(F.abs(F.col("pagerank") - F.col("old"))))
-                .first()[0]
+    base = (1 - damping) / n
+    done = 0
+    while done < max_iter:
+        current = ranks
+        for _ in range(min(steps_per_check, max_iter - done)):
+            flow = (
+                links.join(current, links["src"] == current["airport"])
+                .groupBy("dst")
+                .agg(F.sum(F.col("pagerank") * F.col("p")).alias("inflow"))
             )
-            ranks = new
-            if change is not None and change < tol:
-                break
-        else:
-            ranks = new
+            spread = nodes.join(flow, nodes["airport"] == flow["dst"], "full_outer").select(
+                "airport",
+                "inflow",
+                F.sum(F.when(F.col("airport").isNull(), F.col("inflow"))).over(Window.partitionBy()).alias("mass"),
+            )
+            current = spread.where(F.col("airport").isNotNull()).select(
+                "airport",
+                (
+                    F.lit(base)
+                    + damping * (F.coalesce("inflow", F.lit(0.0)) + F.coalesce("mass", F.lit(0.0)) / F.lit(float(n)))
+                ).alias("pagerank"),
+            )
+            done += 1
+        current = materialize(current)
+        change = (
+            current.join(ranks.withColumnRenamed("pagerank", "old"), "airport")
+            .select(F.max(F.abs(F.col("pagerank") - F.col("old")) / F.col("old")))
+            .first()[0]
+        )
+        ranks = current
+        if change is not None and change < tol * steps_per_check:
+            break
     return ranks
 
 
@@ -88,8 +112,8 @@ def route_network_components(flights: DataFrame, max_iter: int = 1000) -> DataFr
     Min-label propagation: every node takes the smallest label among itself and its
     neighbours until no label changes (the number of steps follows the diameter).
     """
-    nodes = route_nodes(flights)
-    edges = route_edges(flights).select("src", "dst")
+    nodes, edges = route_graph(flights)
+    edges = edges.select("src", "dst")
     undirected = materialize(
         edges.union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     )
