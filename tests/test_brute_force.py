@@ -69,7 +69,7 @@ def test_approx_tails_within_tolerance(spark, data_dir):
         assert abs(got.loc[airline, "tails_estimate"] - n) <= 0.05 * n
 
 
-def test_heavy_routes_contract(spark, data_dir):
+def test_heavy_routes_bounds(spark, data_dir):
     raw = pd.read_parquet(os.path.join(data_dir, "flight_records.parquet"))
     n = len(raw)
     counts = raw.groupby(["Origin", "Dest"], dropna=False).size()
