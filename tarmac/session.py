@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import tempfile
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,36 +30,45 @@ def build_session(app: str = "tarmac", master: str | None = None, conf: dict | N
     return builder.getOrCreate()
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``, if any."""
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(configured)
-        return configured
-    return spark.sparkContext.getCheckpointDir()
+def shared_dir(spark: SparkSession) -> str:
+    """The folder that all executors share for intermediate data, from ``spark.checkpoint.dir``.
+
+    A local session without one gets a temporary folder; a cluster session without one is
+    an error, because no folder of one machine would do.
+    """
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not folder:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        folder = tempfile.mkdtemp(prefix="tarmac-shared-")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+    return folder
 
 
-def require_checkpoint_dir(spark: SparkSession) -> str:
-    path = checkpoint_dir(spark)
-    if not path:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    return path
+def new_folder(spark: SparkSession, name: str) -> str:
+    """Path of a new folder under :func:`shared_dir`, removed when the session's JVM ends."""
+    folder = f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
+    return folder
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of ``df`` so later actions read one fixed snapshot.
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new shared folder and read it back.
 
-    Uses a reliable checkpoint in the shared checkpoint folder when the session names
-    one; otherwise the rows are persisted to memory and disk (lost blocks are then
-    recomputed from the source).
+    Later steps then read one fixed copy that outlives lost executors, and only the columns
+    that they need.
     """
-    spark = df.sparkSession
-    if checkpoint_dir(spark):
-        return df.checkpoint(eager=True)
-    persisted = df.persist(StorageLevel.MEMORY_AND_DISK)
-    persisted.count()
-    return persisted
+    folder = new_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut the lineage of ``df`` with a checkpoint in the shared folder."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
