@@ -18,8 +18,6 @@ DIMENSIONS = 16
 #: Texts of each language that a model is fitted on, and that its confidence is calibrated on.
 TRAIN_TEXTS = 400
 CALIBRATION_TEXTS = 200
-#: Share of calibration texts whose confidence may lie below the rejection threshold.
-REJECTED_SHARE = 0.002
 UNKNOWN = "und"
 
 
@@ -71,7 +69,11 @@ def fit(shares: np.ndarray, labels: np.ndarray, languages: list[str], epochs: in
 
 
 def calibrate(model: Model, shares: np.ndarray, labels: np.ndarray) -> Model:
-    """Choose the sharpness with the least loss on unseen texts, then the rejection threshold."""
+    """Choose the sharpness with the least loss on unseen texts, then the rejection threshold.
+
+    The threshold is half-way between chance and the least confidence in a calibration text, so
+    that texts in a known language pass even if they are odder than all of those.
+    """
 
     def loss(sharpness: float) -> float:
         model.sharpness = sharpness
@@ -80,7 +82,7 @@ def calibrate(model: Model, shares: np.ndarray, labels: np.ndarray) -> Model:
 
     if len(labels):
         model.sharpness = min(np.geomspace(0.1, 10, 41), key=loss)
-        model.threshold = float(np.quantile(model.probabilities(shares).max(axis=1), REJECTED_SHARE, method="lower")) * 0.9
+        model.threshold = float(model.probabilities(shares).max(axis=1).min() + 1 / len(model.languages)) / 2
     return model
 
 
