@@ -2,10 +2,13 @@
 
 Every document has a signature of COORDINATES minima.  It is posted under its (coordinate, value)
 pairs, and two documents that agree in MATCHES of them are compared in full.  Such documents share
-one of their rarest COORDINATES - MATCHES + 1 pairs, so only those are posted.  Within a
-list of postings each document is first compared with one central member.  Documents that this
-joins need no further comparison, which spares large groups of copies their many pairs; what
-is left apart is compared with the rest of its list.
+one of their rarest COORDINATES - MATCHES + 1 pairs, so only those are posted.
+
+The members of a postings list are compared with its CENTRES most connected ones, not all with each other.
+That spares large groups of copies their many pairs and still joins them: let c be a text of
+which others are edited copies.  If x is not similar to c, it can be similar only to a y that shares
+some of its differences from c, because differences that are not shared add up.  Shared differences are
+rare, so they come first among the postings and lead x and y into a short list of their own.
 """
 
 from __future__ import annotations
@@ -25,6 +28,8 @@ COORDINATES = 32
 #: At similarity 0.8 a pair agrees in fewer coordinates with a chance of about 1 in 10,000.
 MATCHES = 16
 _FACTORS = words.mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
+#: Members of a postings list that all its members are compared with.
+CENTRES = 12
 #: Shingles that are hashed at a time, so that long texts need little memory.
 CHUNK = 4096
 
@@ -79,10 +84,10 @@ def _post(sets: DataFrame) -> DataFrame:
     )
     posted = shared.where(F.col("unshared") + F.col("rank") <= COORDINATES - MATCHES + 1)
     posted = stage(posted.select("pair", "doc_id", "weight"), "postings")
-    # The member that shares most with others is the likeliest to be similar to all the list.
-    centres = posted.groupBy("pair").agg(F.max(F.struct("weight", -F.col("doc_id"))).alias("centre"), F.count(F.lit(1)).alias("n"))
-    centres = centres.where("n > 1").select("pair", (-F.col("centre.col2")).alias("centre"))
-    return posted.drop("weight").join(centres, "pair")
+    # The members that share most with others are the likeliest to be similar to all the list.
+    by_weight = Window.partitionBy("pair").orderBy(F.desc("weight"), "doc_id")
+    centres = posted.withColumn("rank", F.row_number().over(by_weight)).where(F.col("rank") <= CENTRES)
+    return posted.drop("weight").join(centres.select("pair", F.col("doc_id").alias("centre")), "pair")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, docs: DataFrame, length: int, percent: int) -> DataFrame:
@@ -127,23 +132,8 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
     classes = filled.groupBy(*same_set).agg(F.min(F.struct("doc_id", "signature")).alias("first"))
     sets = stage(classes.select(*same_set, "first.*"), "distinct-sets")
 
-    posted = stage(_post(sets), "posting-lists")
-    to_centre = posted.where("doc_id <> centre").select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b"))
-    links = _similar(to_centre, sets, docs, length, percent)
-    joined = connected_components(links)
-
-    members = posted.join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    members = stage(members.select("pair", "doc_id", "centre", F.coalesce("component", "doc_id").alias("component")), "posting-components")
-    parts = members.groupBy("pair", "component").count().groupBy("pair")
-    split = parts.agg(F.count(F.lit(1)).alias("parts"), F.sum("count").alias("n"), F.max(F.struct("count", "component")).alias("main"))
-    split = split.where("parts > 1 AND n > 2").select("pair", F.col("main.component").alias("main"))
-    apart = members.join(split, "pair").where("component <> main AND doc_id <> centre")
-    others = members.select("pair", F.col("doc_id").alias("other"), F.col("component").alias("other_component"))
-    across = apart.join(others, "pair").where("component <> other_component AND other <> centre")
-    across = across.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b"))
-    more_links = _similar(across, sets, docs, length, percent)
-    if not more_links.isEmpty():
-        joined = connected_components(links.unionByName(more_links))
+    to_centre = _post(sets).where("doc_id <> centre").select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b"))
+    joined = connected_components(_similar(to_centre, sets, docs, length, percent))
 
     of_set = sets.join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     of_set = of_set.select(*same_set, F.coalesce("component", "doc_id").alias("component_id"))
