@@ -64,7 +64,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5) ->
     items = benchmark.select("item_id", template_of("text").alias("words"), words_of("text").alias("values"))
     items = stage(items.dropDuplicates(["item_id", "words"]), "benchmark-templates")
     literal = F.size(F.array_remove(F.array_remove(F.array_remove("content", NUMBER), UNIT), NAME)) >= LITERALS
-    item_windows = _windows(items, ["item_id"]).where(literal).drop("content")
+    # A window that an item repeats counts once, so repetitive texts match in linear time.
+    item_windows = _windows(items, ["item_id"]).where(literal).groupBy("item_id", "window").agg(F.min("position").alias("position"))
     wanted = slots.bit_array(item_windows.select(slots.slot_of("window").alias("slot"))).scalar()
 
     doc_windows = _windows(docs.select("doc_id", template_of("text").alias("words")), ["doc_id"]).drop("content")

@@ -29,7 +29,7 @@ COORDINATES = 32
 MATCHES = 16
 _FACTORS = words.mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 #: Members of a postings list that all its members are compared with.
-CENTRES = 12
+CENTRES = 4
 #: Shingles that are hashed at a time, so that long texts need little memory.
 CHUNK = 4096
 

@@ -19,7 +19,7 @@ from tarmac.llm import (
     url_filter,
     warc,
 )
-from tarmac.session import new_folder
+from tarmac.session import new_folder, stage
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -122,7 +122,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages to WARC archives, read those back, and tell how each page was recorded."""
     folder = new_folder(spark, "warc")
     warc.write_archives(read_table(spark, data_dir, "pages"), folder)
-    captures = warc.assemble_captures(warc.read_records(spark, folder, with_payload=False))
+    captures = warc.assemble_captures(stage(warc.read_records(spark, folder, with_payload=False), "warc-records"))
 
     def field(name: str) -> Column:
         return F.regexp_extract("metadata.fields", rf"(?m)^{name}: (-?[0-9]+)", 1).cast("long")
