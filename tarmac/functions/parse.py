@@ -10,9 +10,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal number as the carrier files write it: optional sign, digits, optional fraction.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-DIGITS_TEXT = r"^[0-9]+$"
-HHMM_TEXT = r"^[0-9]{3,4}$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+DIGITS_TEXT = r"^[0-9]+\z"
+HHMM_TEXT = r"^[0-9]{3,4}\z"
+DATE_TEXT = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}/[0-9]{2}/[0-9]{4})\z"
 ISO_DATE = "yyyy-MM-dd"
 US_DATE = "MM/dd/yyyy"
 
@@ -41,11 +42,11 @@ def flight_number(col: Column | str) -> Column:
 def flight_date(col: Column | str) -> Column:
     """A ``yyyy-MM-dd`` or ``MM/dd/yyyy`` day as a date; anything else null.
 
-    Spark parses both patterns strictly (fixed widths, real calendar days), so a
+    The form is checked first, since Spark also takes signed years of more digits, so a
     day has exactly one text form per pattern -- see :func:`date_text_forms`.
     """
     c = _c(col)
-    return F.coalesce(F.try_to_date(c, ISO_DATE), F.try_to_date(c, US_DATE))
+    return F.when(c.rlike(DATE_TEXT), F.coalesce(F.try_to_date(c, ISO_DATE), F.try_to_date(c, US_DATE)))
 
 
 def is_us_date(col: Column | str) -> Column:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarmac.operators.graph import connected_components
 from tarmac.session import materialize
 
 
@@ -47,7 +48,7 @@ def route_graph(flights: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def route_network_pagerank(
-    flights: DataFrame, damping: float = 0.85, tol: float = 1e-7, max_iter: int = 300, steps_per_check: int = 10
+    flights: DataFrame, damping: float = 0.85, tol: float = 1e-7, steps_per_check: int = 10
 ) -> DataFrame:
     """PageRank over flight-weighted directed routes; dangling mass spreads evenly.
 
@@ -72,10 +73,9 @@ def route_network_pagerank(
     )
     ranks = materialize(nodes.select("airport", F.lit(1.0 / n).alias("pagerank")))
     base = (1 - damping) / n
-    done = 0
-    while done < max_iter:
+    while True:
         current = ranks
-        for _ in range(min(steps_per_check, max_iter - done)):
+        for _ in range(steps_per_check):
             flow = (
                 links.join(current, links["src"] == current["airport"])
                 .groupBy("dst")
@@ -93,7 +93,6 @@ def route_network_pagerank(
                     + damping * (F.coalesce("inflow", F.lit(0.0)) + F.coalesce("mass", F.lit(0.0)) / F.lit(float(n)))
                 ).alias("pagerank"),
             )
-            done += 1
         current = materialize(current)
         change = (
             current.join(ranks.withColumnRenamed("pagerank", "old"), "airport")
@@ -101,38 +100,19 @@ def route_network_pagerank(
             .first()[0]
         )
         ranks = current
-        if change is not None and change < tol * steps_per_check:
-            break
-    return ranks
+        if change < tol * steps_per_check:  # damping shrinks the change with every step
+            return ranks
 
 
-def route_network_components(flights: DataFrame, max_iter: int = 1000) -> DataFrame:
+def route_network_components(flights: DataFrame) -> DataFrame:
     """Connected parts of the undirected route network, each named by its smallest code.
-
-    Min-label propagation: every node takes the smallest label among itself and its
-    neighbours until no label changes (the number of steps follows the diameter).
     """
     nodes, edges = route_graph(flights)
-    edges = edges.select("src", "dst")
-    undirected = materialize(
-        edges.union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
+    found = connected_components(edges.select("src", "dst")).withColumnRenamed("node", "airport")
+    # Airports whose only links are to themselves or to unknown codes stand alone.
+    labels = nodes.join(found, "airport", "left").select(
+        "airport", F.coalesce("component", "airport").alias("component")
     )
-    labels = materialize(nodes.select("airport", F.col("airport").alias("component")))
-    for _ in range(max_iter):
-        offered = undirected.join(labels, undirected["src"] == labels["airport"]).groupBy("dst").agg(
-            F.min("component").alias("offer")
-        )
-        new = materialize(
-            labels.join(offered, labels["airport"] == offered["dst"], "left").select(
-                "airport", F.least("component", F.coalesce("offer", "component")).alias("component")
-            )
-        )
-        changed = new.join(labels.withColumnRenamed("component", "old"), "airport").where(
-            F.col("component") != F.col("old")
-        ).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "component").select("airport", "component", "component_size")
 
@@ -149,16 +129,18 @@ def busiest_origin(flights: DataFrame) -> str | None:
     return row["origin"] if row else None
 
 
-def min_legs_from_airport(flights: DataFrame, source: str | None = None, max_iter: int = 1000) -> DataFrame:
+def min_legs_from_airport(flights: DataFrame, source: str | None = None) -> DataFrame:
     """Fewest legs from ``source`` to every reachable airport over routes flown by at least
-    one non-cancelled row (breadth-first search by joins)."""
+    one non-cancelled row (breadth-first search by joins); none if there is no source."""
     spark = flights.sparkSession
     if source is None:
         source = busiest_origin(flights)
     edges = materialize(route_edges(flights, include_cancelled=False).select("src", "dst"))
-    visited = materialize(spark.createDataFrame([(source, 0)], "airport string, legs int"))
-    frontier = visited
-    for depth in range(1, max_iter + 1):
+    start = [(source, 0)] if source is not None else []
+    visited = frontier = materialize(spark.createDataFrame(start, "airport string, legs int"))
+    depth = 0
+    while True:
+        depth += 1
         reached = (
             frontier.join(edges, frontier["airport"] == edges["src"])
             .select(F.col("dst").alias("airport"))
@@ -167,10 +149,9 @@ def min_legs_from_airport(flights: DataFrame, source: str | None = None, max_ite
             .select("airport", F.lit(depth).alias("legs"))
         )
         frontier = materialize(reached)
-        if frontier.limit(1).count() == 0:
-            break
+        if frontier.isEmpty():
+            return visited
         visited = materialize(visited.union(frontier))
-    return visited
 
 
 _EDGES_SQL = """

@@ -64,7 +64,7 @@ def rejection_reason() -> Column:
         F.when(bad_date(), "bad_date")
         .when(blank("Origin"), "missing_origin")
         .when(blank("Dest"), "missing_dest")
-        .when(~F.coalesce(F.col("Flight_Number_Reporting_Airline").rlike(r"^[0-9]+$"), F.lit(False)), "bad_flight_number")
+        .when(~F.coalesce(F.col("Flight_Number_Reporting_Airline").rlike(r"^[0-9]+\z"), F.lit(False)), "bad_flight_number")
         .when(bad_measure(), "bad_measure")
     )
 

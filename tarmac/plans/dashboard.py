@@ -8,7 +8,7 @@ headline figures, the worst routes, delay causes and departures per airport.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -81,3 +81,13 @@ def render_dashboard(
             "origin", "departures", "latitude", "longitude", F.col("departures").alias("radius")
         )
     return Dashboard(kpis=kpis, top_routes=top_routes, causes=causes, traffic=traffic)
+
+
+def deliver_dashboard(board: Dashboard, folder: str) -> Dashboard:
+    """Write each panel to its own table under ``folder`` and return the panels as written."""
+    written = {}
+    for panel in fields(board):
+        rows, path = getattr(board, panel.name), f"{folder.rstrip('/')}/{panel.name}"
+        rows.write.mode("overwrite").parquet(path)
+        written[panel.name] = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return Dashboard(**written)

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.operators import approx, causes, models, kpis, network, quality, rotations, routes, search, timeseries, traffic, versions
-from tarmac.plans.dashboard import render_dashboard
+from tarmac.plans.dashboard import deliver_dashboard, render_dashboard
+from tarmac.session import new_folder
 from tarmac.sources.airports import load_airports
 from tarmac.sources.flights import clean_flights, load_flights, read_flight_records
 from tarmac.sources.searches import load_searches
@@ -171,14 +172,17 @@ def _searched_flights(spark: SparkSession, data_dir: str, criteria: search.Searc
     return clean_flights(read_flight_records(spark, data_dir).where(criteria.record_prefilter()))
 
 
-def search_flights_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The form's default search (its default day, nothing else), first 100 matches."""
-    criteria = search.SearchCriteria(date=search.FORM_DEFAULT_DATE)
+def search_flights_job(
+    spark: SparkSession, data_dir: str, criteria: search.SearchCriteria = search.SearchCriteria()
+) -> DataFrame:
+    """The first 100 flights that match the form's criteria; without any, of all flights."""
     return search.search_flights(_searched_flights(spark, data_dir, criteria), criteria)
 
 
-def search_hit_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    criteria = search.SearchCriteria(date=search.FORM_DEFAULT_DATE)
+def search_hit_count_job(
+    spark: SparkSession, data_dir: str, criteria: search.SearchCriteria = search.SearchCriteria()
+) -> DataFrame:
+    """How many flights match the form's criteria; without any, all flights do."""
     return search.search_hit_count(_searched_flights(spark, data_dir, criteria), criteria)
 
 
@@ -298,11 +302,14 @@ def min_legs_from_airport_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------ dashboard
-def dashboard_render_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All four panels over one snapshot; returns the headline row (the panels ride on
-    :func:`tarmac.plans.dashboard.render_dashboard`)."""
+def dashboard_render_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write all four panels, from one snapshot of the flights, to ``output`` and return the headline row.
+
+    The panels are Parquet tables named like the fields of :class:`~tarmac.plans.dashboard.Dashboard`.  Without
+    an ``output`` they go to a folder that lasts as long as the session.
+    """
     board = render_dashboard(load_flights(spark, data_dir), load_airports(spark, data_dir, missing_ok=True))
-    return board.kpis
+    return deliver_dashboard(board, output or new_folder(spark, "dashboard")).kpis
 
 
 # ------------------------------------------------------------------ approximate aggregates

@@ -41,6 +41,7 @@ def read_flight_files(spark: SparkSession, folder: str, glob: str = "*.csv") ->
         .schema(FILE_SCHEMA)
         .option("header", True)
         .option("enforceSchema", False)
+        .option("columnPruning", False)  # else a read of few columns checks only their names
         .option("pathGlobFilter", glob)
         .option("recursiveFileLookup", True)
         .option("mode", "PERMISSIVE")
