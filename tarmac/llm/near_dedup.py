@@ -1,14 +1,13 @@
 """Near duplicates by MinHash: an inverted join on signature coordinates, confirmed on full shingle sets.
 
-Every document has a signature of COORDINATES minima.  It is posted under its (coordinate, value)
-pairs, and two documents that agree in MATCHES of them are compared in full.  Such documents share
-one of their rarest COORDINATES - MATCHES + 1 pairs, so only those are posted.
-
-The members of a postings list are compared with its CENTRES most connected ones, not all with each other.
-That spares large groups of copies their many pairs and still joins them: let c be a text of
-which others are edited copies.  If x is not similar to c, it can be similar only to a y that shares
-some of its differences from c, because differences that are not shared add up.  Shared differences are
-rare, so they come first among the postings and lead x and y into a short list of their own.
+Every document has a signature of COORDINATES minima, and two documents that agree in AGREEING of them are
+compared in full.  It is posted under the first POSTED coordinates with their values.  Similar documents share
+MATCHES of these, so they share one of their rarest POSTED - MATCHES + 1, and only those are posted.
+
+The members of a long postings list are first compared with its CENTRES most connected ones only, which
+joins most copies of a large group without their many pairs.  A second pass then compares, in each list, the
+signatures of the members outside its largest group with those of all other groups, block by block, so no link
+between two groups is lost.  That work grows with the members left outside times the length of the list.
 """
 
 from __future__ import annotations
@@ -24,14 +23,18 @@ from tarmac.llm import slots, words
 from tarmac.operators.graph import connected_components
 from tarmac.session import stage
 
-COORDINATES = 32
-#: At similarity 0.8 a pair agrees in fewer coordinates with a chance of about 1 in 10,000.
+COORDINATES = 128
+POSTED = 32
+#: At similarity 0.8 a pair agrees in fewer coordinates with a chance of about 1 in 10,000 each.
+AGREEING = 85
 MATCHES = 16
 _FACTORS = words.mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
-#: Members of a postings list that all its members are compared with.
+#: Members of a postings list that all its members are compared with in the first pass.
 CENTRES = 4
+#: Members of a postings list whose signatures are compared with as many others at a time.
+BLOCK = 256
 #: Shingles that are hashed at a time, so that long texts need little memory.
-CHUNK = 4096
+CHUNK = 1024
 
 
 def shingle_set(text: str | None, length: int) -> np.ndarray:
@@ -69,25 +72,64 @@ def signatures(docs: DataFrame, length: int) -> DataFrame:
 
 
 def _post(sets: DataFrame) -> DataFrame:
-    """Postings (pair, doc_id, centre) of each document's rarest pairs, for pairs that others have too."""
-    pairs = sets.select("doc_id", F.posexplode("signature").alias("coordinate", "value")).select(
+    """Postings (pair, doc_id, rank in the list) of each document's rarest pairs, for pairs that others have too."""
+    pairs = sets.select("doc_id", F.posexplode(F.slice("signature", 1, POSTED)).alias("coordinate", "value")).select(
         "doc_id", F.xxhash64("coordinate", "value").alias("pair")
     )
     frequencies = pairs.groupBy("pair").agg(F.count(F.lit(1)).alias("frequency")).where("frequency > 1")
     of_doc = Window.partitionBy("doc_id")
     shared = pairs.join(frequencies, "pair").withColumns(
         {
-            "unshared": COORDINATES - F.count(F.lit(1)).over(of_doc),
+            "unshared": POSTED - F.count(F.lit(1)).over(of_doc),
             "weight": F.sum("frequency").over(of_doc),
             "rank": F.row_number().over(of_doc.orderBy("frequency", "pair")),
         }
     )
-    posted = shared.where(F.col("unshared") + F.col("rank") <= COORDINATES - MATCHES + 1)
-    posted = stage(posted.select("pair", "doc_id", "weight"), "postings")
+    posted = shared.where(F.col("unshared") + F.col("rank") <= POSTED - MATCHES + 1)
     # The members that share most with others are the likeliest to be similar to all the list.
     by_weight = Window.partitionBy("pair").orderBy(F.desc("weight"), "doc_id")
-    centres = posted.withColumn("rank", F.row_number().over(by_weight)).where(F.col("rank") <= CENTRES)
-    return posted.drop("weight").join(centres.select("pair", F.col("doc_id").alias("centre")), "pair")
+    return stage(posted.select("pair", "doc_id", F.row_number().over(by_weight).alias("rank")), "postings")
+
+
+def _with_centres(posted: DataFrame) -> DataFrame:
+    """Pairs a < b of a member of each list and one of its centres."""
+    centres = posted.where(F.col("rank") <= CENTRES).select("pair", F.col("doc_id").alias("centre"))
+    met = posted.join(centres, "pair").where("doc_id <> centre")
+    return met.select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b"))
+
+
+def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of a member of ``strays`` and one of ``members`` in another group whose signatures agree enough."""
+    for batch in batches:
+        for strays, members in zip(batch.column("strays"), batch.column("members")):
+            (ids, groups, signed), (other_ids, other_groups, other_signed) = (
+                (i.to_numpy(), g.to_numpy(), s.flatten().to_numpy().reshape(len(i), -1))
+                for i, g, s in (side.values.flatten() for side in (strays, members))
+            )
+            first, second = [], []
+            for doc_id, group, signature in zip(ids, groups, signed):
+                like = other_ids[(other_groups != group) & (np.count_nonzero(other_signed == signature, axis=1) >= AGREEING)]
+                first.append(np.minimum(like, doc_id))
+                second.append(np.maximum(like, doc_id))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(first)), pa.array(np.concatenate(second))], ["a", "b"])
+
+
+def _between_groups(posted: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """Likely pairs in the same list but in different groups that the first pass did not compare."""
+    beyond = posted.where(F.col("rank") > CENTRES).join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    beyond = stage(beyond.select("pair", "doc_id", "rank", F.coalesce("component", "doc_id").alias("group")), "grouped-postings")
+    sizes = beyond.groupBy("pair", "group").agg(F.count(F.lit(1)).alias("size"))
+    largest = sizes.groupBy("pair").agg(F.max(F.struct("size", "group"))["group"].alias("largest"), F.count(F.lit(1)).alias("groups"))
+    mixed = beyond.join(largest.where("groups > 1"), "pair").join(sets.select("doc_id", "signature"), "doc_id")
+    # Ranks have no gaps, so a block has BLOCK members at most.
+    mixed = mixed.withColumn("block", F.floor(F.col("rank") / BLOCK))
+    member = F.struct("doc_id", "group", "signature")
+    blocks = mixed.groupBy("pair", "block").agg(
+        F.collect_list(member).alias("members"), F.collect_list(F.when(F.col("group") != F.col("largest"), member)).alias("strays")
+    )
+    blocks = stage(blocks, "signature-blocks")
+    strays = blocks.where(F.size("strays") > 0).select("pair", "strays")
+    return strays.join(blocks.select("pair", "members"), "pair").select("strays", "members").mapInArrow(_compare_blocks, "a long, b long")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, docs: DataFrame, length: int, percent: int) -> DataFrame:
@@ -97,25 +139,28 @@ def _similar(pairs: DataFrame, sets: DataFrame, docs: DataFrame, length: int, pe
         pairs = pairs.join(sets.select(*[F.col(c).alias(f"{c}_{side}") for c in ("doc_id", "n_shingles", "signature")]).withColumnRenamed(f"doc_id_{side}", side), side)
     agreeing = F.size(F.filter(F.zip_with("signature_a", "signature_b", lambda x, y: x == y), lambda same: same))
     alike = F.least("n_shingles_a", "n_shingles_b") * 100 >= F.greatest("n_shingles_a", "n_shingles_b") * percent
-    likely = stage(pairs.where(alike & (agreeing >= MATCHES)).select("a", "b"), "likely-pairs")
+    likely = stage(pairs.where(alike & (agreeing >= AGREEING)).select("a", "b"), "likely-pairs")
     ids = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     texts = slots.rows_with(docs.select(F.col("doc_id").cast("long"), "text"), ids)
 
+    def collect_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            packed = pa.array([shingle_set(text.as_py(), length).tobytes() for text in batch.column("text")], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), packed], ["doc_id", "shingles"])
+
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, first_set = None, None
         for batch in batches:
             keep = []
-            for a, text_a, text_b in zip(batch.column("a").to_pylist(), batch.column("text_a"), batch.column("text_b")):
-                if a != last:
-                    last, first_set = a, shingle_set(text_a.as_py(), length)
-                second = shingle_set(text_b.as_py(), length)
-                shared = len(np.intersect1d(first_set, second, assume_unique=True))
-                keep.append(100 * shared >= percent * (len(first_set) + len(second) - shared))
+            for packed in zip(batch.column("shingles_a"), batch.column("shingles_b")):
+                first, second = (np.frombuffer(x.as_buffer(), np.uint64) for x in packed)
+                shared = len(np.intersect1d(first, second, assume_unique=True))
+                keep.append(100 * shared >= percent * (len(first) + len(second) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    with_b = likely.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-    with_both = with_b.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-    return stage(with_both.select("a", "b", "text_a", "text_b").mapInArrow(confirm, "a long, b long"), "similar-pairs")
+    full = stage(texts.mapInArrow(collect_sets, "doc_id long, shingles binary"), "shingle-sets")
+    for side in "ab":
+        likely = likely.join(full.select(F.col("doc_id").alias(side), F.col("shingles").alias(f"shingles_{side}")), side)
+    return stage(likely.select("a", "b", "shingles_a", "shingles_b").mapInArrow(confirm, "a long, b long"), "similar-pairs")
 
 
 def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
@@ -132,8 +177,10 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
     classes = filled.groupBy(*same_set).agg(F.min(F.struct("doc_id", "signature")).alias("first"))
     sets = stage(classes.select(*same_set, "first.*"), "distinct-sets")
 
-    to_centre = _post(sets).where("doc_id <> centre").select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b"))
-    joined = connected_components(_similar(to_centre, sets, docs, length, percent))
+    posted = _post(sets)
+    links = _similar(_with_centres(posted), sets, docs, length, percent)
+    more = _similar(_between_groups(posted, connected_components(links), sets), sets, docs, length, percent)
+    joined = connected_components(links.unionByName(more))
 
     of_set = sets.join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     of_set = of_set.select(*same_set, F.coalesce("component", "doc_id").alias("component_id"))

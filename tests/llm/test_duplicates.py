@@ -1,6 +1,7 @@
 """Exact and near duplicates against direct comparison of all texts."""
 
 import hashlib
+import random
 import re
 
 import pytest
@@ -41,6 +42,13 @@ def test_near_duplicates(spark, length):
         for edits in range(1, 6):
             words[edits * 13] = f"changed{edits}"
             texts.append(" ".join(words).title() if edits == 2 else "  ".join(words))
+    # Many copies of one text, each with a few other words, so that some are linked only through others.
+    rng = random.Random(3)
+    for _ in range(60):
+        words = sentence(99, 90).split()
+        for place in rng.sample(range(90), rng.randint(1, 4)):
+            words[place] = f"other{rng.randrange(1000)}"
+        texts.append(" ".join(words))
     texts += ["a b c", "A  b c", "a b c d e f", *ODD_TEXTS, texts[0]]
     sets = [_shingles(text, length) for text in texts]
     component = list(range(len(texts)))
