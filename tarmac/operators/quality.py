@@ -79,11 +79,16 @@ def passing_records(records: DataFrame) -> DataFrame:
     return records.where(rejection_reason().isNull()).select(*RECORD_COLUMNS)
 
 
-def write_quarantine(records: DataFrame, clean_path: str, quarantine_path: str) -> None:
-    """Append passing rows, cleaned, to ``clean_path`` and failing rows with their reason
-    to ``quarantine_path`` (both Parquet)."""
-    clean_flights(passing_records(records)).write.mode("append").parquet(clean_path)
-    quarantine_bad_records(records).write.mode("append").parquet(quarantine_path)
+def write_quarantine(records: DataFrame, output: str) -> DataFrame:
+    """Write passing rows, cleaned, to ``output``/clean and failing rows with their reason to ``output``/quarantine.
+
+    Both are Parquet.  ``output`` is a new folder for each run, so a run that is repeated never adds rows
+    twice.  Returns the quarantined rows as written.
+    """
+    clean_flights(passing_records(records)).write.parquet(f"{output}/clean")
+    failing = quarantine_bad_records(records)
+    failing.write.parquet(f"{output}/quarantine")
+    return records.sparkSession.read.schema(failing.schema).parquet(f"{output}/quarantine")
 
 
 def _unparsable(col: str) -> Column:

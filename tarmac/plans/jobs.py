@@ -254,8 +254,9 @@ def file_quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.file_quality_report(read_flight_records(spark, data_dir))
 
 
-def quarantine_bad_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.quarantine_bad_records(read_flight_records(spark, data_dir))
+def quarantine_bad_records_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the cleaned and the quarantined rows to ``output``, by default a new shared folder that goes with the session."""
+    return quality.write_quarantine(read_flight_records(spark, data_dir), output or new_folder(spark, "quarantine"))
 
 
 def column_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:

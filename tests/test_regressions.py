@@ -5,11 +5,11 @@ import datetime
 import pytest
 
 from tarmac import functions as fx
-from tarmac.operators import network, search
+from tarmac.operators import models, network, rotations, search
 from tarmac.plans import jobs
 from tarmac.schema import FILE_COLUMNS
 from tarmac.session import new_folder
-from tarmac.sources.flights import clean_flights, read_flight_files
+from tarmac.sources.flights import clean_flights, load_flights, read_flight_files
 
 
 def test_a_long_chain_of_airports_is_one_component(spark):
@@ -58,3 +58,33 @@ def test_search_without_criteria_counts_all_flights(spark, sf001):
     assert jobs.search_hit_count_job(spark, sf001).first()[0] == everything
     one_day = search.SearchCriteria(date=search.FORM_DEFAULT_DATE)
     assert 0 < jobs.search_hit_count_job(spark, sf001, one_day).first()[0] < everything
+
+
+def test_connections_count_pairs_of_legs(spark):
+    day = datetime.date(2013, 1, 5)
+    legs = [
+        ("AAA", "HUB", "0800", "0900"), ("AAA", "HUB", "0800", "0900"), ("AAA", "HUB", "0810", "0930"),
+        ("HUB", "BBB", "1000", "1100"), ("HUB", "BBB", "1000", "2400"), ("HUB", "AAA", "1000", "1100"),
+        ("HUB", "BBB", "0930", "0900"), ("HUB", "BBB", "1301", "1400"),
+    ]
+    flights = spark.createDataFrame(
+        [(day, *leg, 0) for leg in legs], "flight_date date, origin string, dest string, crs_dep_time string, crs_arr_time string, cancelled int"
+    )
+    # Layovers: from 09:00 two legs meet two departures after 60 minutes; 09:30 leaves 30 minutes, too short.
+    # The departure at 13:01 comes 241 minutes after 09:00 but 211 after 09:30.
+    found = [tuple(r) for r in rotations.connecting_itineraries(flights).collect()]
+    assert found == [("AAA", "HUB", "BBB", 5, (4 * 60 + 211) / 5)]
+
+
+def test_quarantine_writes_both_tables(spark, odd_dir):
+    output = new_folder(spark, "checked")
+    failing = jobs.quarantine_bad_records_job(spark, odd_dir, output).count()
+    assert failing == spark.read.parquet(f"{output}/quarantine").count() > 0
+    assert failing + spark.read.parquet(f"{output}/clean").count() == jobs.read_flight_records(spark, odd_dir).count()
+
+
+def test_models_of_no_flights_are_empty(spark, sf001):
+    flights = load_flights(spark, sf001, extra=True).limit(0)
+    assert models.arrival_delay_model(flights).count() == 0
+    clusters = models.airport_delay_clusters(flights, jobs.airport_lookup_job(spark, sf001))
+    assert clusters.count() == 0 and "cluster" in clusters.columns
