@@ -34,6 +34,16 @@ def delay_causes_by_month(flights: DataFrame) -> DataFrame:
     return _cause_rows(wide, ["month"], "avg_minutes")
 
 
+def airline_delay_causes_trend(flights: DataFrame) -> DataFrame:
+    """Least-squares slope of each carrier's monthly mean minutes per cause, over two months or more."""
+    monthly = flights.where("flight_date IS NOT NULL").groupBy("airline", F.month("flight_date").alias("month"))
+    means = _cause_rows(monthly.agg(*[F.avg(c).alias(label) for label, c in CAUSES]), ["airline", "month"], "minutes")
+    trend = means.where("minutes IS NOT NULL").groupBy("airline", "cause").agg(
+        F.count("*").cast("int").alias("months"), F.regr_slope("minutes", F.col("month").cast("double")).alias("slope")
+    )
+    return trend.where("months >= 2")
+
+
 def delay_cause_share(flights: DataFrame) -> DataFrame:
     """Total attributed minutes per cause and its share of all five (null when none)."""
     wide = flights.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(label) for label, c in CAUSES])
@@ -80,3 +90,13 @@ DELAY_CAUSE_SHARE_SQL = over_clean_flights(
     + _union_causes("'{label}' AS cause, CAST(coalesce(sum({col}), 0) AS BIGINT) AS total_minutes")
     + ") ORDER BY _ord"
 )
+
+AIRLINE_DELAY_CAUSES_TREND_SQL = over_clean_flights(
+    "SELECT airline, cause, CAST(count(*) AS INTEGER) AS months, regr_slope(minutes, month) AS slope FROM ("
+    + " UNION ALL ".join(
+        f"SELECT airline, '{label}' AS cause, month(flight_date) AS month, avg({col}) AS minutes "
+        "FROM flights WHERE flight_date IS NOT NULL GROUP BY ALL"
+        for label, col in CAUSES
+    )
+    + ") WHERE minutes IS NOT NULL GROUP BY airline, cause HAVING count(*) >= 2"
+)

@@ -173,6 +173,13 @@ def cancelled_flight_list(flights: DataFrame) -> DataFrame:
     )
 
 
+def diverted_flight_list(flights: DataFrame) -> DataFrame:
+    """Every row diverted exactly 1, with its route and delivering file."""
+    return flights.where(F.col("diverted") == 1).select(
+        "flight_date", "airline", "flight_number", "origin", "dest", "source_file"
+    )
+
+
 _DECIMAL = r"'[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)'"
 
 
@@ -233,3 +240,7 @@ CANCELLED_FLIGHT_LIST_SQL = over_clean_flights("""
 SELECT flight_date, airline, flight_number, origin, dest, cancellation_code, source_file
 FROM flights WHERE cancelled = 1
 """)
+
+DIVERTED_FLIGHT_LIST_SQL = over_clean_flights("""
+SELECT flight_date, airline, flight_number, origin, dest, source_file FROM flights WHERE diverted = 1
+""")

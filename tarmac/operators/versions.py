@@ -7,12 +7,13 @@ zero padding, date format), so the flight key normalizes carrier and origin.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarmac import functions as fx
 from tarmac.operators.kpis import kpi_summary
-from tarmac.schema import RECORD_COLUMNS
-from tarmac.sources.flights import over_clean_flights
+from tarmac.schema import FILE_COLUMNS, RECORD_COLUMNS
+from tarmac.sources.flights import clean_flights, over_clean_flights
 
 FLIGHT_KEY = ["flight_date", "airline", "flight_number", "origin"]
 VERSION_COLUMNS = ["dest", "dep_delay", "arr_delay", "cancelled", "diverted", "source_file", "loaded_at"]
@@ -56,14 +57,75 @@ def latest_by_key(keyed: DataFrame, extra: list[str] | None = None) -> DataFrame
     )
 
 
-def latest_flight_version(flights: DataFrame) -> DataFrame:
+def latest_records(records: DataFrame, *within: Column) -> DataFrame:
+    """The latest delivered row of each flight, as delivered; rows without a full key are skipped.
+
+    Later loads win, then greater file names, then greater cells column by column (nulls
+    lowest), so the choice depends on the rows alone and can merge batches in any grouping.
+    With ``within``, the latest row of each flight for every value of these columns.
+    """
+    key = {
+        "_day": fx.flight_date("FlightDate"),
+        "_airline": F.upper(F.trim("Reporting_Airline")),
+        "_number": fx.flight_number("Flight_Number_Reporting_Airline"),
+        "_origin": F.upper(F.trim("Origin")),
+    }
+    keyed = records.withColumns(key).dropna(subset=list(key)).where("_airline != '' AND _origin != ''")
+    best = F.max(F.struct("loaded_at", "source_file", *FILE_COLUMNS)).alias("best")
+    return keyed.groupBy(*key, *within).agg(best).select(*[f"best.{c}" for c in RECORD_COLUMNS])
+
+
+def current_flights(records: DataFrame, extra: bool = False) -> DataFrame:
+    """Cleaned :func:`latest_records` with the normalized flight key."""
+    return keyed_flights(clean_flights(latest_records(records), extra))
+
+
+def latest_flight_version(records: DataFrame) -> DataFrame:
     """One row per flight: its latest delivery, so revision files replace earlier rows."""
-    return latest_by_key(keyed_flights(flights))
+    return current_flights(records).select(*LATEST_COLUMNS)
 
 
-def kpi_summary_latest(flights: DataFrame) -> DataFrame:
+def kpi_summary_latest(records: DataFrame) -> DataFrame:
     """Headline figures over the latest version of each flight."""
-    return kpi_summary(latest_flight_version(flights))
+    return kpi_summary(latest_flight_version(records))
+
+
+def kpi_restatements(records: DataFrame) -> DataFrame:
+    """Headline figures of each flight month as they stood at the start of each calendar month.
+
+    A version counts from the first month start after its load until the next version of its flight
+    counts.  Each version adds its figures there and takes its predecessor's away, so running sums
+    over the few month pairs give all states without copying flights per state.
+    """
+    known_from = F.add_months(F.trunc(fx.utc_day("loaded_at"), "month"), 1)
+    flights = keyed_flights(clean_flights(latest_records(records, known_from))).withColumn("as_of", known_from)
+    figures = F.struct("dep_delay", "arr_delay", "cancelled", "diverted")
+    before = F.lag(figures).over(Window.partitionBy(*FLIGHT_KEY).orderBy("as_of"))
+    steps = flights.select("as_of", F.trunc("flight_date", "month").alias("month"), figures.alias("new"), before.alias("old"))
+
+    def change(value) -> Column:
+        return F.sum(value("new") - value("old"))
+
+    changes = steps.groupBy("month", "as_of").agg(
+        change(lambda v: F.col(v).isNotNull().cast("int")).alias("total_flights"),
+        change(lambda v: F.coalesce(F.col(f"{v}.cancelled") == 1, F.lit(False)).cast("int")).alias("cancelled_flights"),
+        change(lambda v: F.coalesce(f"{v}.arr_delay", F.lit(0))).alias("minutes"),
+        change(lambda v: F.col(f"{v}.arr_delay").isNotNull().cast("int")).alias("arrivals"),
+        F.count_if(F.col("old").isNotNull() & ~F.col("old").eqNullSafe(F.col("new"))).alias("restated"),
+    )
+    last = records.select(F.max(known_from)).scalar()
+    states = changes.groupBy("month").agg(F.min("as_of").alias("first")).select(
+        "month", F.explode(F.sequence("first", last, F.expr("INTERVAL 1 MONTH"))).alias("as_of")
+    )
+    so_far = Window.partitionBy("month").orderBy("as_of").rowsBetween(Window.unboundedPreceding, 0)
+    return states.join(changes, ["month", "as_of"], "left").select(
+        "as_of",
+        "month",
+        F.sum("total_flights").over(so_far).alias("total_flights"),
+        F.sum("cancelled_flights").over(so_far).alias("cancelled_flights"),
+        F.try_divide(F.sum("minutes").over(so_far), F.sum("arrivals").over(so_far)).alias("avg_arr_delay"),
+        F.coalesce("restated", F.lit(0)).alias("restated"),
+    )
 
 
 def duplicate_flight_report(flights: DataFrame) -> DataFrame:
@@ -91,17 +153,14 @@ WHERE flight_date IS NOT NULL AND flight_number IS NOT NULL
 
 DEDUPE_FLIGHT_RECORDS_SQL = "SELECT DISTINCT * FROM flight_records"
 
-_LATEST_BODY = f"""
-SELECT flight_date, airline, flight_number, origin, dest, dep_delay, arr_delay, cancelled, diverted,
-       source_file, loaded_at
-FROM (
-  SELECT *, row_number() OVER (PARTITION BY flight_date, airline, flight_number, origin
-                               ORDER BY loaded_at DESC, source_file DESC, dest DESC NULLS LAST,
-                                        dep_delay DESC NULLS LAST, arr_delay DESC NULLS LAST,
-                                        cancelled DESC NULLS LAST, diverted DESC NULLS LAST) AS rn
-  FROM ({_KEYED_SQL}))
-WHERE rn = 1
+# The cells of a row as delivered settle ties, nulls lowest.
+LATEST_ROWS = f"""
+SELECT * REPLACE (upper(trim(airline)) AS airline, upper(trim(origin)) AS origin) FROM flights
+WHERE flight_date IS NOT NULL AND flight_number IS NOT NULL AND trim(airline) <> '' AND trim(origin) <> ''
+QUALIFY row_number() OVER (PARTITION BY flight_date, upper(trim(airline)), flight_number, upper(trim(origin))
+  ORDER BY loaded_at DESC, source_file DESC, {", ".join(f"delivered.{c} DESC NULLS LAST" for c in FILE_COLUMNS)}) = 1
 """
+_LATEST_BODY = f"SELECT {', '.join(LATEST_COLUMNS)} FROM ({LATEST_ROWS})"
 
 LATEST_FLIGHT_VERSION_SQL = over_clean_flights(_LATEST_BODY)
 
@@ -119,3 +178,22 @@ SELECT flight_date, airline, flight_number, origin, count(*) AS rows,
 FROM ({_KEYED_SQL})
 GROUP BY 1, 2, 3, 4 HAVING count(*) > 1
 """)
+
+KPI_RESTATEMENTS_SQL = over_clean_flights("""
+WITH loads AS (SELECT *, upper(trim(airline)) AS a, upper(trim(origin)) AS o FROM flights
+               WHERE flight_date IS NOT NULL AND flight_number IS NOT NULL AND trim(airline) <> '' AND trim(origin) <> ''),
+states AS (SELECT CAST(unnest(generate_series(
+             date_trunc('month', min(loaded_at)) + INTERVAL 1 MONTH, date_trunc('month', max(loaded_at)) + INTERVAL 1 MONTH,
+             INTERVAL 1 MONTH)) AS DATE) AS as_of FROM flights),
+known AS (SELECT as_of, loads.* FROM states JOIN loads ON epoch(loaded_at) < epoch(CAST(as_of AS TIMESTAMP))
+          QUALIFY row_number() OVER (PARTITION BY as_of, flight_date, a, flight_number, o
+            ORDER BY loaded_at DESC, source_file DESC, {cells}) = 1)
+SELECT n.as_of, CAST(date_trunc('month', n.flight_date) AS DATE) AS month, count(*) AS total_flights,
+       count(*) FILTER (WHERE n.cancelled = 1) AS cancelled_flights, avg(n.arr_delay) AS avg_arr_delay,
+       count(*) FILTER (WHERE p.a IS NOT NULL AND (
+         n.dep_delay IS DISTINCT FROM p.dep_delay OR n.arr_delay IS DISTINCT FROM p.arr_delay
+         OR n.cancelled IS DISTINCT FROM p.cancelled OR n.diverted IS DISTINCT FROM p.diverted)) AS restated
+FROM known n LEFT JOIN known p ON p.as_of = n.as_of - INTERVAL 1 MONTH AND p.flight_date = n.flight_date
+  AND p.a = n.a AND p.flight_number = n.flight_number AND p.o = n.o
+GROUP BY 1, 2
+""".replace("{cells}", ", ".join(f"delivered.{c} DESC NULLS LAST" for c in FILE_COLUMNS)))

@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.operators import approx, causes, models, kpis, network, quality, rotations, routes, search, timeseries, traffic, versions
+from tarmac.operators import approx, causes, connections, gate_times, models, kpis, network, quality, rotations, routes, search, timeseries, traffic, versions
 from tarmac.plans.dashboard import deliver_dashboard, render_dashboard
-from tarmac.session import new_folder
+from tarmac.session import new_folder, stage
 from tarmac.sources.airports import load_airports
-from tarmac.sources.flights import clean_flights, load_flights, read_flight_records
+from tarmac.sources.flights import clean_flights, load_flights, read_block_times, read_flight_records
 from tarmac.sources.searches import load_searches
 
 
@@ -239,11 +239,11 @@ def dedupe_flight_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_flight_version_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return versions.latest_flight_version(load_flights(spark, data_dir))
+    return versions.latest_flight_version(read_flight_records(spark, data_dir))
 
 
 def kpi_summary_latest_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return versions.kpi_summary_latest(load_flights(spark, data_dir))
+    return versions.kpi_summary_latest(read_flight_records(spark, data_dir))
 
 
 def duplicate_flight_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -271,7 +271,50 @@ def cancelled_flight_list_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.cancelled_flight_list(load_flights(spark, data_dir, extra=True))
 
 
+def kpi_restatements_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return versions.kpi_restatements(read_flight_records(spark, data_dir))
+
+
+def diverted_flight_list_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.diverted_flight_list(load_flights(spark, data_dir))
+
+
+def airline_delay_causes_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return causes.airline_delay_causes_trend(load_flights(spark, data_dir))
+
+
+# ------------------------------------------------------------------ gate and runway times
+def route_schedule_padding_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gate_times.route_schedule_padding(read_block_times(spark, data_dir))
+
+
+def taxi_out_queue_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gate_times.taxi_out_queue(read_block_times(spark, data_dir))
+
+
+def reconcile_flight_sources_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    flights = versions.current_flights(read_flight_records(spark, data_dir))
+    return gate_times.reconcile_flight_sources(flights, read_block_times(spark, data_dir))
+
+
+# ------------------------------------------------------------------ connections
+def missed_connections_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each airport's broken connections; the current flights are worked out once for both counts."""
+    flights = versions.current_flights(read_flight_records(spark, data_dir), extra=True)
+    return connections.missed_connections(stage(flights, "current-flights"))
+
+
+def search_journey_options_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    flights = versions.current_flights(read_flight_records(spark, data_dir), extra=True)
+    return connections.search_journey_options(load_searches(spark, data_dir), stage(flights, "current-flights"))
+
+
 # ------------------------------------------------------------------ aircraft rotations
+def tail_daily_delay_propagation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    flights = versions.current_flights(read_flight_records(spark, data_dir), extra=True)
+    return rotations.tail_daily_delay_propagation(flights)
+
+
 def tail_rotations_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rotations.tail_rotations(load_flights(spark, data_dir, extra=True))
 

@@ -28,6 +28,11 @@ def read_flight_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, FLIGHT_RECORDS)).select(*RECORD_COLUMNS)
 
 
+def read_block_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored ``block_times`` table: gate and runway times from the aircraft's own clock."""
+    return spark.read.parquet(table_path(data_dir, "block_times"))
+
+
 def read_flight_files(spark: SparkSession, folder: str, glob: str = "*.csv") -> DataFrame:
     """Every delivered carrier file under ``folder`` as ``flight_records`` rows.
 
@@ -115,7 +120,8 @@ SELECT
   loaded_at,
   CRSDepTime AS crs_dep_time,
   CRSArrTime AS crs_arr_time,
-  CancellationCode AS cancellation_code
+  CancellationCode AS cancellation_code,
+  flight_records AS delivered
 FROM flight_records
 """.replace(
     "{measures}",

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["flight_records", "airport_points", "flight_searches"]
+TABLES = ["flight_records", "airport_points", "flight_searches", "block_times"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
