@@ -57,6 +57,21 @@ def latest_by_key(keyed: DataFrame, extra: list[str] | None = None) -> DataFrame
     )
 
 
+def _record_key() -> dict[str, Column]:
+    return {
+        "_day": fx.flight_date("FlightDate"),
+        "_airline": F.upper(F.trim("Reporting_Airline")),
+        "_number": fx.flight_number("Flight_Number_Reporting_Airline"),
+        "_origin": F.upper(F.trim("Origin")),
+    }
+
+
+def has_flight_key() -> Column:
+    """Whether a delivered row names its flight: false where a part of the key is null or empty."""
+    day, airline, number, origin = _record_key().values()
+    return day.isNotNull() & number.isNotNull() & F.coalesce((airline != "") & (origin != ""), F.lit(False))
+
+
 def latest_records(records: DataFrame, *within: Column) -> DataFrame:
     """The latest delivered row of each flight, as delivered; rows without a full key are skipped.
 
@@ -64,13 +79,8 @@ def latest_records(records: DataFrame, *within: Column) -> DataFrame:
     lowest), so the choice depends on the rows alone and can merge batches in any grouping.
     With ``within``, the latest row of each flight for every value of these columns.
     """
-    key = {
-        "_day": fx.flight_date("FlightDate"),
-        "_airline": F.upper(F.trim("Reporting_Airline")),
-        "_number": fx.flight_number("Flight_Number_Reporting_Airline"),
-        "_origin": F.upper(F.trim("Origin")),
-    }
-    keyed = records.withColumns(key).dropna(subset=list(key)).where("_airline != '' AND _origin != ''")
+    key = _record_key()
+    keyed = records.where(has_flight_key()).withColumns(key)
     best = F.max(F.struct("loaded_at", "source_file", *FILE_COLUMNS)).alias("best")
     return keyed.groupBy(*key, *within).agg(best).select(*[f"best.{c}" for c in RECORD_COLUMNS])
 

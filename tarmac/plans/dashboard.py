@@ -84,10 +84,10 @@ def render_dashboard(
 
 
 def deliver_dashboard(board: Dashboard, folder: str) -> Dashboard:
-    """Write each panel to its own table under ``folder`` and return the panels as written."""
+    """Write each panel to its own new table under ``folder`` and return the panels as written."""
     written = {}
     for panel in fields(board):
         rows, path = getattr(board, panel.name), f"{folder.rstrip('/')}/{panel.name}"
-        rows.write.mode("overwrite").parquet(path)
+        rows.write.parquet(path)
         written[panel.name] = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return Dashboard(**written)

@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac import functions as fx
-from tarmac.schema import CLEAN_COLUMNS, FILE_COLUMNS, FILE_SCHEMA, MEASURES, RECORD_COLUMNS
+from tarmac.schema import CLEAN_COLUMNS, FILE_COLUMNS, FILE_SCHEMA, MEASURES, RECORD_COLUMNS, RECORD_SCHEMA
 
 FLIGHT_RECORDS = "flight_records"
+#: How delivered files are written: a header, doubled quotes, and load times to the microsecond.
+CSV_FORMAT = {"header": True, "escape": '"', "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -33,18 +35,19 @@ def read_block_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "block_times"))
 
 
-def read_flight_files(spark: SparkSession, folder: str, glob: str = "*.csv") -> DataFrame:
+def read_flight_files(spark: SparkSession, folder: str, glob: str = "*.csv", with_load: bool = False) -> DataFrame:
     """Every delivered carrier file under ``folder`` as ``flight_records`` rows.
 
     Files are bound by header name, not position: a file whose header differs from
     the expected columns fails the read.  Files not matching ``glob`` (reports, HTML
     pages) are ignored.  A missing folder raises Spark's ``PATH_NOT_FOUND`` error.
-    ``source_file`` is the file's path and ``loaded_at`` its modification time.
+    ``source_file`` is the file's path and ``loaded_at`` its modification time, unless the
+    files carry both themselves (``with_load``).
     """
     raw = (
         spark.read.format("csv")
-        .schema(FILE_SCHEMA)
-        .option("header", True)
+        .schema(RECORD_SCHEMA if with_load else FILE_SCHEMA)
+        .options(**CSV_FORMAT)
         .option("enforceSchema", False)
         .option("columnPruning", False)  # else a read of few columns checks only their names
         .option("pathGlobFilter", glob)
@@ -52,6 +55,8 @@ def read_flight_files(spark: SparkSession, folder: str, glob: str = "*.csv") ->
         .option("mode", "PERMISSIVE")
         .load(folder)
     )
+    if with_load:
+        return raw
     return raw.select(
         *FILE_COLUMNS,
         F.col("_metadata.file_path").alias("source_file"),
