@@ -32,6 +32,27 @@ def test_license_phrases_and_notices(spark):
     assert {(r.doc_id, r.label) for r in rows if r.template not in phrases} == {(3, "mit"), (4, "gpl-3")}
 
 
+def test_similar_licenses_are_told_apart(spark):
+    commons = "This work is licensed under {} Creative Commons Attribution{} 4.0 International License."
+    gnu = "you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation"
+    wanted = [
+        (commons.format("a", ""), ["cc-by"]),
+        (commons.format("a", "-ShareAlike"), ["cc-by-sa"]),
+        (commons.format("a", "-NonCommercial"), ["cc-by-nc"]),
+        (commons.format("the", "-Share Alike"), ["cc-by-sa"]),
+        (commons.format("a", "-NonCommercial-ShareAlike"), ["cc-by-nc-sa"]),
+        (commons.format("a", "-NoDerivatives"), ["cc-by-nd"]),
+        (commons.format("a", "") + commons.format("a", "-ShareAlike") + commons.format("a", ""), ["cc-by", "cc-by", "cc-by-sa"]),
+        (gnu.format(""), ["gpl"]),
+        (gnu.format("Lesser "), ["lgpl"]),
+        # The same few words again and again are no notice.
+        ("licensed under a Creative Commons, " * 9, []),
+    ]
+    texts = [f"{sentence(i)} {text} {sentence(i + 50)}" for i, (text, _) in enumerate(wanted)]
+    rows = find_licenses(documents(spark, texts)).collect()
+    assert [sorted(r.label for r in rows if r.doc_id == i) for i in range(len(texts))] == [labels for _, labels in wanted]
+
+
 def _luhn(digits: str) -> bool:
     return sum(int(d) if i % 2 == 0 else sum(divmod(2 * int(d), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
 
