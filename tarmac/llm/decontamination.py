@@ -3,6 +3,7 @@
 Texts become templates: numbers, units after numbers and names inside sentences turn into typed
 placeholders.  Windows of template words are joined on their hash, matches are counted by
 their offset, and the values in the placeholders must replace each other consistently.
+Items that are placeholders for the most part are looked for word for word instead.
 """
 
 from __future__ import annotations
@@ -29,7 +30,8 @@ DRIFT = 8
 
 
 def words_of(text: Column | str) -> Column:
-    return F.split(F.coalesce(text, F.lit("")), BETWEEN_WORDS)
+    # Words are empty only where a text starts or ends between words.
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), BETWEEN_WORDS), "")
 
 
 def template_of(text: Column | str) -> Column:
@@ -53,24 +55,45 @@ def _windows(rows: DataFrame, keep: list[str]) -> DataFrame:
     )
 
 
+def _item_windows(items: DataFrame) -> DataFrame:
+    """item_id, window and position of windows with enough literal words.
+
+    What stands before an item decides whether its first word reads as a name or unit, so the first window has both forms.
+    """
+    literal = F.size(F.array_remove(F.array_remove(F.array_remove("content", NUMBER), UNIT), NAME)) >= LITERALS
+    other_form = F.xxhash64("first_after_number", *[F.get("content", F.lit(i)) for i in range(1, WINDOW)])
+    forms = F.when(F.col("position") == 0, F.array("window", other_form)).otherwise(F.array("window"))
+    windows = _windows(items, ["item_id", "first_after_number"]).where(literal)
+    # A window that an item repeats counts once, so repetitive texts match in linear time.
+    return windows.select("item_id", "position", F.explode(forms).alias("window")).groupBy("item_id", "window").agg(F.min("position").alias("position"))
+
+
+def _matches(docs: DataFrame, item_windows: DataFrame) -> DataFrame:
+    """``item_windows`` that stand in the ``words`` of documents, with doc_id and the place ``at`` which they do."""
+    wanted = slots.bit_array(item_windows.select(slots.slot_of("window").alias("slot"))).scalar()
+    doc_windows = _windows(docs, ["doc_id"]).drop("content").where(slots.has_bit(wanted, slots.slot_of("window")))
+    return doc_windows.withColumnRenamed("position", "at").join(item_windows, "window")
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5) -> DataFrame:
     """Documents that hold a benchmark item: doc_id, item_id, share, first_word, same_values.
 
     ``share`` is the part of the item's windows found in one passage of the document, at least
     ``min_share``.  ``same_values`` tells an exact copy from one with other values.  A match in which
     the items' values are replaced at random, more than two for each on average, is dropped.
+    Items without a window of LITERALS literal words match only whole and with the same values.
     Items of fewer than WINDOW words, and null or empty texts on either side, match nothing.
     """
-    items = benchmark.select("item_id", template_of("text").alias("words"), words_of("text").alias("values"))
+    after_number = F.concat(F.lit(f"{NUMBER} "), F.regexp_replace("text", f"^{BETWEEN_WORDS}", ""))
+    items = benchmark.select(
+        "item_id",
+        template_of("text").alias("words"),
+        words_of("text").alias("values"),
+        F.get(template_of(after_number), F.lit(1)).alias("first_after_number"),
+    )
     items = stage(items.dropDuplicates(["item_id", "words"]), "benchmark-templates")
-    literal = F.size(F.array_remove(F.array_remove(F.array_remove("content", NUMBER), UNIT), NAME)) >= LITERALS
-    # A window that an item repeats counts once, so repetitive texts match in linear time.
-    item_windows = _windows(items, ["item_id"]).where(literal).groupBy("item_id", "window").agg(F.min("position").alias("position"))
-    wanted = slots.bit_array(item_windows.select(slots.slot_of("window").alias("slot"))).scalar()
-
-    doc_windows = _windows(docs.select("doc_id", template_of("text").alias("words")), ["doc_id"]).drop("content")
-    doc_windows = doc_windows.where(slots.has_bit(wanted, slots.slot_of("window")))
-    matches = doc_windows.withColumnRenamed("position", "at").join(item_windows, "window")
+    item_windows = _item_windows(items)
+    matches = _matches(docs.select("doc_id", template_of("text").alias("words")), item_windows)
     offset = F.col("at") - F.col("position")
     # Each offset lies in two overlapping bands, so offsets up to DRIFT apart share one of them.
     bands = F.array(F.floor(offset / DRIFT), F.floor(offset / DRIFT) + 1)
@@ -81,7 +104,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5) ->
         .groupBy("doc_id", "item_id", "band")
         .agg(F.count(F.lit(1)).alias("found"), F.min("offset").alias("offset"))
     )
-    sizes = item_windows.groupBy("item_id").agg(F.count(F.lit(1)).alias("windows"))
+    sizes = item_windows.groupBy("item_id").agg(F.count_distinct("position").alias("windows"))
     best = Window.partitionBy("doc_id", "item_id").orderBy(F.desc("found"), "band")
     likely = (
         passages.join(sizes, "item_id")
@@ -90,7 +113,28 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5) ->
         .where("rank = 1")
         .select("doc_id", "item_id", (F.col("found") / F.col("windows")).alias("share"), "offset")
     )
-    return _with_consistent_values(stage(likely, "likely-leaks"), docs, items)
+    leaks = _with_consistent_values(stage(likely, "likely-leaks"), docs, items)
+    unmatched = items.where(F.size("words") >= WINDOW).join(item_windows, "item_id", "left_anti")
+    unmatched = stage(unmatched.select("item_id", "values"), "items-without-windows")
+    return leaks if unmatched.isEmpty() else leaks.unionByName(_find_verbatim(docs, unmatched))
+
+
+def _find_verbatim(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """Documents that hold all ``values`` of an item in a row, in upper or lower case."""
+    in_lower_case = F.transform("values", F.lower).alias("words")
+    # Windows side by side, and the last one, cover every word.
+    covering = (F.col("position") % WINDOW == 0) | (F.col("position") == F.col("n_words") - WINDOW)
+    windows = _windows(items.select("item_id", in_lower_case, F.size("values").alias("n_words")), ["item_id", "n_words"]).where(covering)
+    doc_words = docs.select("doc_id", words_of("text").alias("values")).select("doc_id", in_lower_case)
+    return (
+        _matches(doc_words, windows.drop("content"))
+        .groupBy("doc_id", "item_id", "n_words", (F.col("at") - F.col("position")).alias("offset"))
+        .agg(F.count_distinct("position").alias("found"))
+        .where(F.col("found") == F.ceil(F.col("n_words") / WINDOW))
+        .groupBy("doc_id", "item_id")
+        .agg(F.min("offset").cast("long").alias("first_word"))
+        .select("doc_id", "item_id", F.lit(1.0).alias("share"), "first_word", F.lit(True).alias("same_values"))
+    )
 
 
 def _with_consistent_values(likely: DataFrame, docs: DataFrame, items: DataFrame) -> DataFrame:

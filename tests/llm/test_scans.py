@@ -104,3 +104,19 @@ def test_benchmark_questions_with_other_values(spark):
     ]
     rows = find_leaks(documents(spark, texts), benchmark).collect()
     assert {(r.doc_id, r.item_id, r.same_values) for r in rows} == {(0, 1, True), (1, 1, False), (2, 2, True)}
+
+
+def test_short_benchmark_questions(spark):
+    items = ["What is 37 * 12 + 5?", "What is the capital of France? Paris", "12 15 18 21 24 27 30"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), BENCHMARK)
+    texts = [
+        f"{sentence(1)} {items[0]} {sentence(2)}",
+        f"Question: {items[1]}",
+        f"{items[1]}",
+        f"{sentence(3)} 9 {items[2]}, 33",
+        "What is 37 * 12 + 6? 12 15 18 21 24 27 31",
+        *ODD_TEXTS,
+    ]
+    rows = find_leaks(documents(spark, texts), benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.share, r.same_values) for r in rows} == {(0, 0, 1, True), (1, 1, 1, True), (2, 1, 1, True), (3, 2, 1, True)}
+    assert {r.doc_id: r.first_word for r in rows} == {0: 60, 1: 1, 2: 0, 3: 61}
