@@ -27,12 +27,16 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 @lru_cache(maxsize=2)
 def load_encoder(definition: str) -> Callable[[str], np.ndarray]:
-    """Encoder for the JSON definition of a byte-level BPE tokenizer, its special tokens left out.
+    """Encoder for the JSON definition of a byte-level BPE tokenizer.
 
+    Added tokens such as ``<|endoftext|>`` get their single id where a text holds them; none are put around texts.
     The vocabulary runs on tiktoken, which gives the same ids several times faster.  That needs ids in
     the order of the merges, which is checked.
     """
-    model = json.loads(definition)["model"]
+    tokenizer = json.loads(definition)
+    model, added = tokenizer["model"], tokenizer.get("added_tokens") or []
+    if any(token.get(rule) for token in added for rule in ("single_word", "lstrip", "rstrip")):
+        raise ValueError("the tokenizer has added tokens that depend on the text around them")
     # Byte-level files write printable Latin-1 bytes as themselves and the others from U+0100 on.
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = [b for b in range(256) if b not in printable]
@@ -42,8 +46,8 @@ def load_encoder(definition: str) -> Callable[[str], np.ndarray]:
     if [model["vocab"][t] for t in tokens] != list(range(len(tokens))):
         raise ValueError("the tokenizer's ids do not follow its merges")
     ranks = {bytes(byte_of[c] for c in token): i for i, token in enumerate(tokens)}
-    encoding = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-    return lambda text: encoding.encode_to_numpy(text, disallowed_special=())
+    encoding = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={t["content"]: t["id"] for t in added})
+    return lambda text: encoding.encode_to_numpy(text, allowed_special="all")
 
 
 def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:

@@ -26,8 +26,7 @@ def test_shards_are_equal_and_numbered_without_gaps(spark):
 def test_packed_pieces_give_the_tokens_back(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    texts = [sentence(i, 200) for i in range(30)] + ODD_TEXTS + ["<|endoftext|> it's 12,5  x\n\n y ", "one"]
+    texts = [sentence(i, 200) for i in range(30)] + ODD_TEXTS + ["<|endoftext|> it's 12,5  x\n\n y ", "a <|endoftext|><|endoftext|>b <|endoftext", "one"]
     pieces = pack(documents(spark, texts).repartition(3), path, length=128).collect()
     sequences: dict[int, dict[int, int]] = {}
     for i, text in enumerate(texts):
