@@ -37,11 +37,12 @@ def words_of(text: Column | str) -> Column:
 def template_of(text: Column | str) -> Column:
     """Template words of a text, in the same places as its :func:`words_of`."""
     text = F.coalesce(text, F.lit(""))
-    named = F.regexp_replace(text, r"\p{Lu}(?<=[\p{L}\p{N},;:] .)\p{Ll}+", NAME)
-    numbered = F.regexp_replace(named, "[0-9]+", NUMBER)
+    # Numbers come first, as the other placeholders are digits too.
+    numbered = F.regexp_replace(text, "[0-9]+", NUMBER)
+    named = F.regexp_replace(numbered, r"\p{Lu}(?<=[\p{L}\p{N},;:] .)\p{Ll}+", NAME)
     measured = F.when(
-        numbered.contains(f"{NUMBER} "), F.regexp_replace(numbered, rf"(?<={NUMBER} )(?:{UNITS})\b", UNIT)
-    ).otherwise(numbered)
+        named.contains(f"{NUMBER} "), F.regexp_replace(named, rf"(?<={NUMBER} )(?:{UNITS})\b", UNIT)
+    ).otherwise(named)
     return words_of(F.lower(measured))
 
 
@@ -152,7 +153,8 @@ def _with_consistent_values(likely: DataFrame, docs: DataFrame, items: DataFrame
             F.slice("doc_values", F.greatest("offset", F.lit(0)) + 1, F.size("words")).alias("doc_values"),
         ).alias("pairs"),
     )
-    filled = F.filter("pairs", lambda p: p["words"].isin(PLACEHOLDERS) & (p["words"] == p["doc_words"]))
+    # Words such as "Route66" hold placeholders too.
+    filled = F.filter("pairs", lambda p: p["words"].rlike(f"[{''.join(PLACEHOLDERS)}]") & (p["words"] == p["doc_words"]))
     replaced = F.array_distinct(F.transform(filled, lambda p: F.struct(p["values"].alias("old"), p["doc_values"].alias("new"))))
     judged = aligned.withColumn("replaced", replaced)
     return judged.where(F.size("replaced") <= 2 * F.size(F.array_distinct("replaced.old"))).select(

@@ -120,3 +120,11 @@ def test_short_benchmark_questions(spark):
     rows = find_leaks(documents(spark, texts), benchmark).collect()
     assert {(r.doc_id, r.item_id, r.share, r.same_values) for r in rows} == {(0, 0, 1, True), (1, 1, 1, True), (2, 1, 1, True), (3, 2, 1, True)}
     assert {r.doc_id: r.first_word for r in rows} == {0: 60, 1: 1, 2: 0, 3: 61}
+
+
+def test_numbers_do_not_stand_for_names(spark):
+    question = "then {} told the others that {} met the man while {} saw the old house"
+    benchmark = spark.createDataFrame([(0, question.format("Anna", "Boris", "Clara"))], BENCHMARK)
+    texts = [question.format("Dora", "Erik", "Fiona"), question.format(5, 7, 9)]
+    rows = find_leaks(documents(spark, texts), benchmark).collect()
+    assert [(r.doc_id, r.same_values) for r in rows] == [(0, False)]
