@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm import (
+    collocations,
     decontamination,
     exact_dedup,
     language_id,
@@ -15,6 +16,7 @@ from tarmac.llm import (
     near_dedup,
     packing,
     pii,
+    secret_scan,
     sharding,
     url_filter,
     warc,
@@ -158,3 +160,23 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def phrases_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"))
+
+
+SECRET_KINDS = ["assign", "access", "hex"]
+
+
+def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how many secrets of each kind it holds, and where."""
+    found = secret_scan.find_secrets(read_table(spark, data_dir, "documents"))
+
+    def written(secrets: Column) -> Column:
+        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    counts = [F.size(F.filter("secrets", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in SECRET_KINDS]
+    base = F.filter("secrets", lambda s: s["kind"].isin(SECRET_KINDS))
+    return found.select("doc_id", *counts, F.sha2(written(base), 256).alias("base_sha256"), written(F.col("secrets")).alias("spans"))

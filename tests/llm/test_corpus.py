@@ -43,7 +43,7 @@ def test_jobs_take_empty_and_odd_tables(spark, texts):
     folder = _tables(spark, texts)
     for job in JOBS:
         rows = job(spark, folder).count()
-        if job not in (queries.leaked_benchmark_items, queries.packed_sequences):
+        if job not in (queries.leaked_benchmark_items, queries.packed_sequences, queries.phrases_by_language):
             assert rows == len(texts), job.__name__
     assert corpus_pipeline.run(spark, folder).count() >= 0
 
