@@ -55,6 +55,11 @@ def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def count_where(structs: str, field: str, value: str | int) -> Column:
+    """How many entries of an array of structs have ``value`` in a field."""
+    return F.size(F.filter(structs, lambda entry: entry[field] == value)).cast("long")
+
+
 BASE_KINDS = ["email", "ip", "card", "phone"]
 
 
@@ -69,10 +74,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     every = docs.select("doc_id").join(found, "doc_id", "left")
     every = every.withColumn("at", F.coalesce("at", F.expr("filter(array(struct(0L AS order, 0L AS start, '' AS span)), x -> false)")))
     base = F.filter("at", lambda x: x["order"] <= len(BASE_KINDS))
-    counts = [
-        F.size(F.filter("at", lambda x, n=n: x["order"] == n)).cast("long").alias(f"n_{kind}")
-        for n, kind in enumerate(BASE_KINDS, 1)
-    ]
+    counts = [count_where("at", "order", n).alias(f"n_{kind}") for n, kind in enumerate(BASE_KINDS, 1)]
     return every.select(
         "doc_id", *counts, F.sha2(F.array_join(base["span"], ","), 256).alias("base_sha256"), F.array_join("at.span", ",").alias("spans")
     )
@@ -177,6 +179,6 @@ def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     def written(secrets: Column) -> Column:
         return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter("secrets", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in SECRET_KINDS]
+    counts = [count_where("secrets", "kind", kind).alias(f"n_{kind}") for kind in SECRET_KINDS]
     base = F.filter("secrets", lambda s: s["kind"].isin(SECRET_KINDS))
     return found.select("doc_id", *counts, F.sha2(written(base), 256).alias("base_sha256"), written(F.col("secrets")).alias("spans"))
