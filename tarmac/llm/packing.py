@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.session import stage
@@ -96,22 +96,18 @@ def pack(docs: DataFrame, tokenizer_file: str, length: int = 2048, end_id: int =
         "doc_id", (F.col("partition_start") + F.col("tokens_before")).alias("position"), "doc_tokens", "ids"
     )
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
-        for batch in batches:
-            for i in range(0, len(batch), BATCH):
-                pieces = []
-                part = batch.slice(i, BATCH)
-                for doc_id, position, tokens, ids in zip(*[part.column(c) for c in ("doc_id", "position", "doc_tokens", "ids")]):
-                    doc_id, position, tokens, data, start = doc_id.as_py(), position.as_py(), tokens.as_py(), ids.as_py(), 0
-                    while start < tokens:
-                        sequence, offset = divmod(position + start, length)
-                        size = min(length - offset, tokens - start)
-                        pieces.append((doc_id, start, size, data[4 * start : 4 * (start + size)], tokens, sequence, offset))
-                        start += size
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(column, pa.binary() if name == "ids" else pa.int64()) for name, column in zip(names, zip(*pieces))], names
-                )
-
-    schema = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
-    return placed.mapInArrow(cut, schema)
+    def piece(sequence: Column) -> Column:
+        start = F.greatest(sequence * length - F.col("position"), F.lit(0))
+        size = F.least((sequence + 1) * length - F.col("position"), F.col("doc_tokens")) - start
+        return F.struct(
+            start.alias("start"),
+            size.alias("length"),
+            F.substring("ids", (4 * start + 1).cast("int"), (4 * size).cast("int")).alias("ids"),
+            sequence.alias("sequence_id"),
+            (F.col("position") + start - sequence * length).alias("offset"),
+        )
+
+    first, last = (F.floor(place / length) for place in (F.col("position"), F.col("position") + F.col("doc_tokens") - 1))
+    # Pieces are cut before they become rows, so that no row holds a long document's ids again.
+    pieces = placed.select("doc_id", "doc_tokens", F.explode(F.transform(F.sequence(first, last), piece)).alias("piece"))
+    return pieces.select("doc_id", "piece.start", "piece.length", "piece.ids", "doc_tokens", "piece.sequence_id", "piece.offset")

@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from tarmac.llm import near_dedup
 from tarmac.llm.exact_dedup import exact_duplicates
 from tarmac.llm.near_dedup import near_duplicates
 
@@ -33,8 +34,9 @@ def _shingles(text: str | None, length: int) -> set:
     return {tuple(words[i : i + length]) for i in range(max(len(words) - length, 0) + 1)} if words else set()
 
 
-@pytest.mark.parametrize("length", [4, 5])
-def test_near_duplicates(spark, length):
+@pytest.mark.parametrize("length,block", [(4, near_dedup.BLOCK), (5, 1000)])
+def test_near_duplicates(spark, monkeypatch, length, block):
+    monkeypatch.setattr(near_dedup, "BLOCK", block)
     texts = []
     for seed in range(12):
         words = sentence(seed, 90).split()
@@ -59,3 +61,27 @@ def test_near_duplicates(spark, length):
                 component = [new if c == old else c for c in component]
     got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(documents(spark, texts), length).collect()}
     assert got == {i: (len(sets[i]), c, c == i) for i, c in enumerate(component)}
+
+
+def test_low_similarities_are_refused(spark):
+    with pytest.raises(ValueError):
+        near_duplicates(documents(spark, ["a b c d"]), percent=60)
+
+
+def test_large_group_of_edited_copies_loses_no_link(spark):
+    """Copies whose similarities to each other spread around the limit, so that many are linked through others only."""
+    rng, base, texts = random.Random(8), sentence(7, 150).split(), []
+    for _ in range(500):
+        words = list(base)
+        for place in rng.sample(range(150), rng.randint(2, 7)):
+            words[place] = f"other{rng.randrange(10_000)}"
+        texts.append(" ".join(words))
+    sets, component = [_shingles(text, 5) for text in texts], list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if component[i] != component[j] and 100 * len(a & b) >= 80 * len(a | b):
+                old, new = sorted((component[i], component[j]), reverse=True)
+                component = [new if c == old else c for c in component]
+    assert 3 < len(set(component)) < 400
+    got = {r.doc_id: r.component_id for r in near_duplicates(documents(spark, texts)).collect()}
+    assert [got[i] for i in range(len(texts))] == component
