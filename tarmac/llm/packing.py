@@ -13,6 +13,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import tiktoken
+import tokenizers
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,7 +48,19 @@ def load_encoder(definition: str) -> Callable[[str], np.ndarray]:
         raise ValueError("the tokenizer's ids do not follow its merges")
     ranks = {bytes(byte_of[c] for c in token): i for i, token in enumerate(tokens)}
     encoding = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={t["content"]: t["id"] for t in added})
-    return lambda text: encoding.encode_to_numpy(text, allowed_special="all")
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            return encoding.encode_to_numpy(text, allowed_special="all")
+        except ValueError:  # the split pattern gives up on about a million characters of white space in a row
+            return np.array(_reference_tokenizer(definition).encode(text, add_special_tokens=False).ids, np.uint32)
+
+    return encode
+
+
+@lru_cache(maxsize=2)
+def _reference_tokenizer(definition: str) -> tokenizers.Tokenizer:
+    return tokenizers.Tokenizer.from_str(definition)
 
 
 def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:

@@ -5,7 +5,7 @@ import os
 import numpy as np
 from tokenizers import Tokenizer
 
-from tarmac.llm.packing import pack
+from tarmac.llm.packing import load_encoder, pack
 from tarmac.llm.sharding import shard_by_bytes
 
 from .rows import ODD_TEXTS, documents, sentence
@@ -43,3 +43,13 @@ def test_packed_pieces_give_the_tokens_back(spark):
         ends = np.cumsum([taken[offset] for offset in sorted(taken)])
         assert sorted(taken) == [0, *ends[:-1].tolist()]
         assert ends[-1] == 128 or number == max(sequences)
+
+
+def test_long_white_space_is_encoded():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    with open(path, encoding="utf-8") as file:
+        encode = load_encoder(file.read())
+    tokenizer = Tokenizer.from_file(path)
+    for space in " \t\n":
+        text = f"a {space * 2_000_000}b c"
+        assert encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
