@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.operators import approx, causes, connections, gate_times, models, kpis, network, quality, rotations, routes, search, timeseries, traffic, versions
+from tarmac.operators import approx, causes, connections, gate_times, journeys, models, kpis, network, quality, rotations, routes, search, suggestions, timeseries, traffic, versions
 from tarmac.plans.dashboard import deliver_dashboard, render_dashboard
 from tarmac.session import new_folder, stage
 from tarmac.sources.airports import load_airports
@@ -309,6 +309,15 @@ def search_journey_options_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return connections.search_journey_options(load_searches(spark, data_dir), stage(flights, "current-flights"))
 
 
+def earliest_arrival_from_airport_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return journeys.earliest_arrival_from_airport(versions.current_flights(read_flight_records(spark, data_dir), extra=True))
+
+
+def suggest_airport_codes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    searches, airports = load_searches(spark, data_dir), load_airports(spark, data_dir)
+    return suggestions.suggest_airport_codes(searches, load_flights(spark, data_dir), airports)
+
+
 # ------------------------------------------------------------------ aircraft rotations
 def tail_daily_delay_propagation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     flights = versions.current_flights(read_flight_records(spark, data_dir), extra=True)

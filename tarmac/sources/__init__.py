@@ -4,6 +4,7 @@ from tarmac.sources.airports import load_airports, read_airport_lookup
 from tarmac.sources.flights import (
     cache_flights,
     clean_flights,
+    inferred_flight_schema,
     load_flights,
     read_flight_files,
     read_flight_records,
@@ -13,6 +14,7 @@ from tarmac.sources.searches import load_searches
 __all__ = [
     "cache_flights",
     "clean_flights",
+    "inferred_flight_schema",
     "load_airports",
     "load_flights",
     "load_searches",

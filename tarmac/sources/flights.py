@@ -9,12 +9,12 @@ stored table, and it never raises on dirty text.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac import functions as fx
 from tarmac.schema import CLEAN_COLUMNS, FILE_COLUMNS, FILE_SCHEMA, MEASURES, RECORD_COLUMNS, RECORD_SCHEMA
+from tarmac.session import stage
 
 FLIGHT_RECORDS = "flight_records"
 #: How delivered files are written: a header, doubled quotes, and load times to the microsecond.
@@ -35,19 +35,20 @@ def read_block_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "block_times"))
 
 
-def read_flight_files(spark: SparkSession, folder: str, glob: str = "*.csv", with_load: bool = False) -> DataFrame:
+def read_flight_files(spark: SparkSession, folder: str, glob: str = "*.csv", with_load: bool = False, infer_types: bool = False) -> DataFrame:
     """Every delivered carrier file under ``folder`` as ``flight_records`` rows.
 
     Files are bound by header name, not position: a file whose header differs from
     the expected columns fails the read.  Files not matching ``glob`` (reports, HTML
     pages) are ignored.  A missing folder raises Spark's ``PATH_NOT_FOUND`` error.
     ``source_file`` is the file's path and ``loaded_at`` its modification time, unless the
-    files carry both themselves (``with_load``).
+    files carry both themselves (``with_load``).  Cells are text; with ``infer_types`` an extra pass over all files
+    lets Spark choose the type of each column from its values.
     """
+    schema = RECORD_SCHEMA if with_load else FILE_SCHEMA
+    reader = spark.read.format("csv").options(**CSV_FORMAT)
     raw = (
-        spark.read.format("csv")
-        .schema(RECORD_SCHEMA if with_load else FILE_SCHEMA)
-        .options(**CSV_FORMAT)
+        (reader.option("inferSchema", True) if infer_types else reader.schema(schema))
         .option("enforceSchema", False)
         .option("columnPruning", False)  # else a read of few columns checks only their names
         .option("pathGlobFilter", glob)
@@ -55,6 +56,9 @@ def read_flight_files(spark: SparkSession, folder: str, glob: str = "*.csv", wit
         .option("mode", "PERMISSIVE")
         .load(folder)
     )
+    expected = RECORD_COLUMNS if with_load else FILE_COLUMNS
+    if raw.columns != list(expected):  # inferred from a header that all files share
+        raise ValueError(f"the files' header is {raw.columns}, not {expected}")
     if with_load:
         return raw
     return raw.select(
@@ -93,10 +97,18 @@ def clean_flights(records: DataFrame, extra: bool = False) -> DataFrame:
     return out if extra else out.select(*CLEAN_COLUMNS)
 
 
+def inferred_flight_schema(flights: DataFrame) -> DataFrame:
+    """column_name and type of each column, for flight files read with ``infer_types``."""
+    types = [(field.name, field.dataType.simpleString()) for field in flights.schema]
+    return flights.sparkSession.createDataFrame(types, "column_name string, type string")
+
+
 def cache_flights(flights: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Keep (only the needed columns of) the cleaned table for reuse across queries."""
-    kept = flights.select(*columns) if columns else flights
-    return kept.persist(StorageLevel.MEMORY_AND_DISK)
+    """Keep the cleaned table, or the named columns of it, for several queries, so that files are read and cleaned once.
+
+    The copy lies in the shared folder, so lost executors cost nothing, and each query reads only its columns.
+    """
+    return stage(flights.select(*columns) if columns else flights, "cleaned-flights")
 
 
 def load_flights(spark: SparkSession, data_dir: str, extra: bool = False) -> DataFrame:
