@@ -18,6 +18,10 @@ DIMENSIONS = 16
 #: Texts of each language that a model is fitted on, and that its confidence is calibrated on.
 TRAIN_TEXTS = 400
 CALIBRATION_TEXTS = 200
+#: Part of the texts in known languages that rejection may cost.
+REJECTED = 0.005
+#: Calibration texts without which no text is rejected.
+ENOUGH = 50
 UNKNOWN = "und"
 
 
@@ -31,19 +35,27 @@ def subword_shares(text: str) -> np.ndarray:
 
 @dataclass
 class Model:
-    """``weights`` has the product of embeddings and output layer: a row per bucket, a column per language."""
+    """``weights`` has the product of embeddings and output layer: a row per bucket, a column per language.
+
+    ``usual`` has the logarithms of each language's mean shares, by which texts in no known language are told.
+    """
 
     languages: list[str]
     weights: np.ndarray
     bias: np.ndarray
+    usual: np.ndarray
     sharpness: float = 1.0
-    threshold: float = 0.0
+    threshold: float = -np.inf
 
     def probabilities(self, shares: np.ndarray) -> np.ndarray:
         logits = self.sharpness * (shares @ self.weights + self.bias)
         odds = np.exp(logits - logits.max(axis=-1, keepdims=True))
         return odds / odds.sum(axis=-1, keepdims=True)
 
+    def familiarity(self, shares: np.ndarray, language: np.ndarray | int) -> np.ndarray:
+        """How usual the subwords of texts are in a language: a mean log-likelihood."""
+        return (shares * self.usual[language]).sum(axis=-1)
+
 
 def fit(shares: np.ndarray, labels: np.ndarray, languages: list[str], epochs: int = 60, rate: float = 20.0) -> Model:
     """Stochastic gradient descent on the cross entropy, in batches of 32 texts."""
@@ -65,14 +77,16 @@ def fit(shares: np.ndarray, labels: np.ndarray, languages: list[str], epochs: in
             embeddings -= step * (shares[batch].T @ (error @ output.T))
             output -= 0.05 * step * (mean.T @ error)
             bias -= 0.05 * step * error.sum(axis=0)
-    return Model(languages, embeddings @ output, bias)
+    means = np.stack([shares[labels == i].mean(axis=0) if (labels == i).any() else np.zeros(BUCKETS) for i in range(len(languages))])
+    return Model(languages, embeddings @ output, bias, np.log(means + 1e-3).astype(np.float32))
 
 
 def calibrate(model: Model, shares: np.ndarray, labels: np.ndarray) -> Model:
     """Choose the sharpness with the least loss on unseen texts, then the rejection threshold.
 
-    The threshold is half-way between chance and the least confidence in a calibration text, so
-    that texts in a known language pass even if they are odder than all of those.
+    The threshold is the familiarity that all but REJECTED of those texts reach, one at least, as a single odd text
+    says little.  Confidence would not do: a text in an unknown language often lies clearly nearest to one known language.
+    With fewer than ENOUGH texts nothing is rejected.
     """
 
     def loss(sharpness: float) -> float:
@@ -82,7 +96,9 @@ def calibrate(model: Model, shares: np.ndarray, labels: np.ndarray) -> Model:
 
     if len(labels):
         model.sharpness = min(np.geomspace(0.1, 10, 41), key=loss)
-        model.threshold = float(model.probabilities(shares).max(axis=1).min() + 1 / len(model.languages)) / 2
+    if len(labels) >= ENOUGH:
+        best = model.probabilities(shares).argmax(axis=1)
+        model.threshold = float(np.sort(model.familiarity(shares, best))[max(int(REJECTED * len(labels)), 1)])
     return model
 
 
@@ -120,7 +136,7 @@ def identify(docs: DataFrame, model: Model | None) -> DataFrame:
     """Language of every whole text: doc_id, lang_pred, score (its probability), accepted.
 
     Texts that are null or have no letter get ``und``, score 0, and are not accepted; so does every
-    text if there is no model.  Others are accepted if their score reaches the model's threshold.
+    text if there is no model.  Others are accepted if their familiarity reaches the model's threshold.
     """
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,9 +145,10 @@ def identify(docs: DataFrame, model: Model | None) -> DataFrame:
             for text, has_letter in zip(batch.column("text"), batch.column("has_letter")):
                 best, score, fits = UNKNOWN, 0.0, False
                 if model and has_letter.as_py():
-                    odds = model.probabilities(subword_shares(text.as_py()))
+                    shares = subword_shares(text.as_py())
+                    odds = model.probabilities(shares)
                     best, score = model.languages[int(odds.argmax())], float(odds.max())
-                    fits = score >= model.threshold
+                    fits = bool(model.familiarity(shares, int(odds.argmax())) >= model.threshold)
                 languages.append(best)
                 scores.append(score)
                 accepted.append(fits)

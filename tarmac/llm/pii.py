@@ -70,6 +70,16 @@ def passes_mod97(code: Column) -> Column:
     return rest == 1
 
 
+def account_number(found: Column) -> Column:
+    """The longest part of a proposal, from its start to a space or its end, that is an account number; null if none is.
+
+    Words in upper case after an account number look like further digits of it.
+    """
+    parts = F.split(found, " ")
+    endings = F.transform(F.sequence(F.size(parts), F.lit(1), F.lit(-1)), lambda n: F.array_join(F.slice(parts, 1, n), " "))
+    return F.get(F.filter(endings, lambda code: (F.char_length(F.replace(code, F.lit(" "), F.lit(""))) >= 15) & passes_mod97(code)), F.lit(0))
+
+
 def confirmed(kind: Column, found: Column) -> Column:
     digits = F.regexp_replace(found, "[^0-9]", "")
     n = F.char_length(digits)
@@ -78,7 +88,7 @@ def confirmed(kind: Column, found: Column) -> Column:
         F.when(kind == "ip", parts_fit)
         .when(kind == "card", F.when(n.between(13, 19), passes_luhn(digits)).otherwise(False))
         .when(kind == "phone", n.between(9, 15))
-        .when(kind == "iban", passes_mod97(found))
+        .when(kind == "iban", found.isNotNull())
         .otherwise(True)
     )
 
@@ -118,8 +128,9 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     near = F.regexp_like("before", context[F.col("kind")])
     score = F.least(F.lit(1.0), base[F.col("kind")] + F.when(near, CONTEXT_BONUS).otherwise(0.0))
     return (
-        proposed.withColumn("end", end)
+        proposed.withColumn("start", end - F.char_length("found"))
+        .withColumn("found", F.when(F.col("kind") == "iban", account_number(F.col("found"))).otherwise(F.col("found")))
         .where(confirmed(F.col("kind"), F.col("found")))
-        .select("doc_id", "kind", (F.col("end") - F.char_length("found")).alias("start"), "end", "found", score.alias("score"))
+        .select("doc_id", "kind", "start", (F.col("start") + F.char_length("found")).alias("end"), "found", score.alias("score"))
         .where(F.col("score") >= MIN_SCORE)
     )

@@ -9,7 +9,7 @@ import corpus_pipeline
 from tarmac.llm import language_id, queries
 from tarmac.session import new_folder
 
-from .rows import BENCHMARK, ODD_TEXTS, PAGES, SCHEMA, sentence
+from .rows import BENCHMARK, ODD_TEXTS, PAGES, SCHEMA, documents, sentence
 
 JOBS = [f for name, f in vars(queries).items() if inspect.isfunction(f) and list(inspect.signature(f).parameters) == ["spark", "data_dir"]]
 
@@ -22,6 +22,22 @@ def test_languages_of_held_out_documents(spark, sf01):
     assert sum(r.accepted for r in found) >= 0.99 * len(found)
 
 
+def test_texts_in_an_unknown_language_are_rejected(spark, sf01):
+    docs = queries.read_table(spark, sf01, "documents").where("lang IS NOT NULL AND text RLIKE '[a-z]'")
+    for unknown in ("de", "en", "es", "fr"):
+        known = docs.where(docs.lang != unknown)
+        model = language_id.train(known.where(~queries.held_out()))
+        judged = language_id.identify(docs.where(queries.held_out()), model).join(docs.select("doc_id", "lang"), "doc_id").collect()
+        accepted = {lang: [r.accepted for r in judged if (r.lang == unknown) == lang] for lang in (True, False)}
+        assert sum(accepted[True]) <= 0.1 * len(accepted[True]), unknown
+        assert sum(accepted[False]) >= 0.97 * len(accepted[False]), unknown
+
+
+def test_unlabelled_documents_stay(spark):
+    docs = documents(spark, [sentence(1), None, "12"])
+    assert corpus_pipeline.keep_known_languages(spark, docs, "").count() == 3
+
+
 def test_texts_without_letters_have_no_language(spark, sf01):
     model = language_id.train(queries.read_table(spark, sf01, "documents"))
     docs = spark.createDataFrame([(1, None), (2, ""), (3, "12 ½ ²!"), (4, "é")], "doc_id long, text string")

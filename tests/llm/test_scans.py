@@ -64,6 +64,7 @@ def test_personal_data(spark):
         "card 4111 1111 1111 1111 or 4111-1111-1111-1112, 378282246310005",
         "call +1 (017) 555-7713 or +12 or +44 20 7946 0958 now",
         "account DE89 3704 0044 0532 0130 00 but not DE89 3704 0044 0532 0130 01",
+        "IBAN BE68539007547034 BIC or BE68 5390 0754 7034 AND MORE",
         "phone: 212-555-0142 but order 212-555-0143 " + "." * 50 + " 212-555-0144",
         *ODD_TEXTS,
     ]
@@ -83,7 +84,8 @@ def test_personal_data(spark):
     }
     rows = find_personal_data(documents(spark, texts)).collect()
     assert {(r.doc_id, r.kind, r.start, r.end) for r in rows if r.kind in patterns} == want
-    assert {r.found for r in rows if r.kind == "iban"} == {"DE89 3704 0044 0532 0130 00"}
+    accounts = {r.found: (r.start, r.end) for r in rows if r.kind == "iban"}
+    assert accounts == {"DE89 3704 0044 0532 0130 00": (8, 35), "BE68539007547034": (5, 21), "BE68 5390 0754 7034": (29, 48)}
     assert "212-555-0142" in {r.found for r in rows if r.kind == "local_phone"}
     assert "212-555-0144" not in {r.found for r in rows}
 
