@@ -13,8 +13,14 @@ from tarmac.session import stage
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in none of the languages that ``lang`` names, and those without a letter."""
-    found = language_id.identify(docs, language_id.train(docs))
+    """Drop documents in none of the languages that ``lang`` names, and those without a letter.
+
+    If no document names its language, none can be told apart and all stay.
+    """
+    model = language_id.train(docs)
+    if model is None:
+        return docs
+    found = language_id.identify(docs, model)
     return slots.rows_without(docs, stage(found.where("NOT accepted").select("doc_id"), "unknown-languages"))
 
 
