@@ -130,3 +130,18 @@ def test_numbers_do_not_stand_for_names(spark):
     texts = [question.format("Dora", "Erik", "Fiona"), question.format(5, 7, 9)]
     rows = find_leaks(documents(spark, texts), benchmark).collect()
     assert [(r.doc_id, r.same_values) for r in rows] == [(0, False)]
+
+
+def test_values_after_inserted_words_are_compared(spark):
+    question = "the merchant walks {}into the old town and then the buyer pays {} coins for the bread while the baker gives {} coins back to him"
+    benchmark = spark.createDataFrame([(0, question.format("", 12, 30))], BENCHMARK)
+    texts = [question.format("very slowly ", a, b) for a, b in [(12, 30), (47, 81)]] + [question.format("", 12, 30)]
+    rows = find_leaks(documents(spark, texts), benchmark).collect()
+    assert {(r.doc_id, r.same_values) for r in rows} == {(0, True), (1, False), (2, True)}
+
+
+def test_items_of_few_words_match_word_for_word(spark):
+    benchmark = spark.createDataFrame([(0, "What is 2+2?"), (1, "Define entropy"), (2, "?!"), (3, "What is 3+2?")], BENCHMARK)
+    texts = ["Tell me: what is 2 + 2", "what is 2+3", "is 2+2 what", "DEFINE entropy, please", "entropy define", *ODD_TEXTS]
+    rows = find_leaks(documents(spark, texts), benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.first_word, r.same_values) for r in rows} == {(0, 0, 2, True), (3, 1, 0, True)}
