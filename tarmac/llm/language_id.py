@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarmac.llm.batches import map_batches
 from tarmac.llm.words import LOWER
 
 #: Subwords are runs of three bytes, hashed into BUCKETS embeddings of DIMENSIONS numbers.
@@ -121,7 +122,7 @@ def train(labelled: DataFrame) -> Model | None:
             )
 
     sample = usable.join(F.broadcast(chosen), "doc_id").select("lang", "rank", "text")
-    rows = sample.mapInArrow(featurise, "lang string, rank int, shares binary").orderBy("lang", "rank", "shares").collect()
+    rows = map_batches(sample, featurise, "lang string, rank int, shares binary").orderBy("lang", "rank", "shares").collect()
     if not rows:
         return None
     languages = sorted({row.lang for row in rows})
@@ -158,4 +159,4 @@ def identify(docs: DataFrame, model: Model | None) -> DataFrame:
             )
 
     rows = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("has_letter"))
-    return rows.mapInArrow(predict, "doc_id long, lang_pred string, score double, accepted boolean")
+    return map_batches(rows, predict, "doc_id long, lang_pred string, score double, accepted boolean")

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.llm import slots, words
+from tarmac.llm.batches import map_batches
 from tarmac.operators.graph import connected_components
 from tarmac.session import stage
 
@@ -69,7 +70,7 @@ def signatures(docs: DataFrame, length: int) -> DataFrame:
             )
 
     schema = "doc_id long, n_shingles long, sum1 long, sum2 long, signature array<int>"
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, schema)
+    return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), sign, schema)
 
 
 def _post(sets: DataFrame) -> DataFrame:
@@ -160,7 +161,7 @@ def _between_groups(posted: DataFrame, centres: DataFrame, groups: DataFrame, se
                 found = list(_links_in_tile(members.values, coordinate.as_py(), percent))
                 yield pa.RecordBatch.from_arrays([pa.array([link[side] for link in found], pa.int64()) for side in (0, 1)], ["a", "b"])
 
-    return stage(tiles.select("coordinate", "members").mapInArrow(link, "a long, b long"), "links-between-groups")
+    return stage(map_batches(tiles.select("coordinate", "members"), link, "a long, b long"), "links-between-groups")
 
 
 def _shingle_sets(docs: DataFrame, ids: DataFrame, length: int) -> DataFrame:
@@ -172,7 +173,7 @@ def _shingle_sets(docs: DataFrame, ids: DataFrame, length: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), packed], ["doc_id", "shingles"])
 
     texts = slots.rows_with(docs.select(F.col("doc_id").cast("long"), "text"), ids)
-    return stage(texts.mapInArrow(collect_sets, "doc_id long, shingles binary").dropDuplicates(["doc_id"]), "shingle-sets")
+    return stage(map_batches(texts, collect_sets, "doc_id long, shingles binary").dropDuplicates(["doc_id"]), "shingle-sets")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, docs: DataFrame, length: int, percent: int) -> DataFrame:
@@ -194,7 +195,7 @@ def _similar(pairs: DataFrame, sets: DataFrame, docs: DataFrame, length: int, pe
     full = _shingle_sets(docs, ids, length)
     for side in "ab":
         likely = likely.join(full.select(F.col("doc_id").alias(side), F.col("shingles").alias(f"shingles_{side}")), side)
-    return stage(likely.select("a", "b", "shingles_a", "shingles_b").mapInArrow(confirm, "a long, b long"), "similar-pairs")
+    return stage(map_batches(likely.select("a", "b", "shingles_a", "shingles_b"), confirm, "a long, b long"), "similar-pairs")
 
 
 def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarmac.llm.batches import map_batches
 from tarmac.session import stage
 
 #: Texts handed to the tokenizer and written at a time.
@@ -90,7 +91,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
                 )
 
     schema = "doc_id long, partition int, tokens_before long, doc_tokens long, ids binary"
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, schema)
+    return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), encode, schema)
 
 
 def pack(docs: DataFrame, tokenizer_file: str, length: int = 2048, end_id: int = 1) -> DataFrame:

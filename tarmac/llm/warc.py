@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.llm.batches import map_batches
 from tarmac.session import stage
 
 CRLF = "\r\n"
@@ -161,7 +162,7 @@ def read_records(spark: SparkSession, folder: str, with_payload: bool = True) ->
                     yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder)
-    return files.select("content").mapInArrow(parse, RECORD)
+    return map_batches(files.select("content"), parse, RECORD)
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:
