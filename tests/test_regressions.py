@@ -76,6 +76,24 @@ def test_connections_count_pairs_of_legs(spark):
     assert found == [("AAA", "HUB", "BBB", 5, (4 * 60 + 211) / 5)]
 
 
+def test_connections_at_a_busy_airport_need_no_pairs_of_legs(spark, capsys):
+    # Made-up traffic: from each of 40 airports a leg lands every minute from 08:00 to 08:59, and for each of
+    # 40 others one leaves every minute from 10:00 to 10:59, on two days.
+    legs = spark.range(2 * 2 * 40 * 60).selectExpr(
+        "date_add(DATE '2013-01-31', int(id % 2)) AS flight_date", "id div 2 % 2 = 0 AS lands", "id div 4 % 40 AS place", "id div 160 AS minute"
+    )
+    flights = legs.selectExpr(
+        "flight_date", "if(lands, 'A' || place, 'HUB') AS origin", "if(lands, 'HUB', 'B' || place) AS dest", "0 AS cancelled",
+        "if(lands, '0700', format_string('10%02d', minute)) AS crs_dep_time", "if(lands, format_string('08%02d', minute), '1200') AS crs_arr_time",
+    )
+    found = rotations.connecting_itineraries(flights)
+    found.explain()
+    assert "Join" not in capsys.readouterr().out
+    rows = found.collect()
+    assert len(rows) == 40 * 40
+    assert {tuple(r)[1:2] + tuple(r)[3:] for r in rows} == {("HUB", 2 * 60 * 60, 120.0)}
+
+
 def test_quarantine_writes_both_tables(spark, odd_dir):
     output = new_folder(spark, "checked")
     failing = jobs.quarantine_bad_records_job(spark, odd_dir, output).count()
