@@ -5,6 +5,8 @@ Both jobs take :func:`tarmac.operators.versions.current_flights` with the schedu
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,43 +33,77 @@ def _departure_hours(arrival: str) -> Column:
     return F.explode(F.sequence(first, last))
 
 
-def _connections(legs: DataFrame, ends: list[str], min_transfer: int) -> DataFrame:
-    """Connections and missed ones per connecting airport, from counts of legs by minute.
+def missed_connections(flights: DataFrame, min_transfer: int = 30) -> DataFrame:
+    """Per connecting airport, planned connections and those that delays or lost flights broke.
 
-    With ``ends``, only connections that return to where they began.
+    The legs that meet at an airport in a month are sorted, and each arrival counts the departures that it can wait for
+    and those that it really catches, so the work grows with the legs and not with their pairs.
     """
-    lost = F.expr("cancelled <=> 1 OR diverted <=> 1")
-    arrived = F.when(~lost, F.col("arr") + F.coalesce("arr_delay", F.lit(0)))
-    departed = F.when(~F.expr("cancelled <=> 1"), F.col("dep") + F.coalesce("dep_delay", F.lit(0)))
-    first = legs.groupBy(
-        "flight_date", F.col("dest").alias("via"), *[F.col("origin").alias(e) for e in ends], "arr", arrived.alias("arrived")
-    ).agg(F.count("*").alias("arriving"))
-    second = legs.groupBy(
-        "flight_date", F.col("origin").alias("via"), *[F.col("dest").alias(e) for e in ends], "dep", departed.alias("departed")
-    ).agg(F.count("*").alias("departing"))
-    pairs = first.withColumn("hour", _departure_hours("arr")).join(
-        second.withColumn("hour", F.floor(F.col("dep") / 60)), ["flight_date", "via", *ends, "hour"]
-    ).where((F.col("dep") - F.col("arr")).between(MIN_LAYOVER, MAX_LAYOVER))
-    made = F.coalesce(F.col("departed") - F.col("arrived") >= min_transfer, F.lit(False))
-    number = F.col("arriving") * F.col("departing")
-    return pairs.groupBy("via").agg(
-        F.sum(number).alias("connections"), F.sum(F.when(made, 0).otherwise(number)).alias("missed")
+    cancelled, diverted = F.expr("cancelled <=> 1"), F.expr("diverted <=> 1")
+    arrived = F.when(~(cancelled | diverted), F.col("arr").cast("long") + F.coalesce("arr_delay", F.lit(0)))
+    departed = F.when(~cancelled, F.col("dep").cast("long") + F.coalesce("dep_delay", F.lit(0)))
+    ends = [
+        F.struct(F.col(via).alias("via"), F.col(end).alias("end"), F.col(minute).alias("minute"), moved.alias("moved"), F.lit(arrives).alias("arrives"))
+        for via, end, minute, moved, arrives in (("dest", "origin", "arr", arrived, True), ("origin", "dest", "dep", departed, False))
+    ]
+    meeting = scheduled_legs(flights).select(
+        F.trunc("flight_date", "month").alias("month"), F.dayofmonth("flight_date").alias("day"), F.inline(F.array(*ends))
     )
 
+    def count(key: tuple[pa.Scalar, ...], legs: pa.Table) -> pa.Table:
+        connections, made = _count_made(legs, min_transfer)
+        return pa.table({"via": pa.repeat(key[0], 1), "connections": [connections], "missed": [connections - made]})
+
+    counted = meeting.groupBy("via", "month").applyInArrow(count, "via string, connections long, missed long")
+    total = counted.groupBy("via").agg(F.sum("connections").alias("connections"), F.sum("missed").alias("missed"))
+    return total.where("connections > 0").withColumn("missed_rate", F.col("missed") / F.col("connections"))
 
-def missed_connections(flights: DataFrame, min_transfer: int = 30) -> DataFrame:
-    """Per connecting airport, planned connections and those that delays or lost flights broke.
 
-    Connections back to the first airport do not count.  They are counted apart and taken off, so that the
-    large count needs no route and stays bounded by minutes at each airport.
+def _count_made(legs: pa.Table, min_transfer: int) -> tuple[int, int]:
+    """Connections planned at one airport in one month, and those made; none returns to where it began."""
+    arrives = legs["arrives"].to_numpy()
+    if arrives.all() or not arrives.any():
+        return 0, 0
+    # No layover reaches the next day's minutes, and no day the next airport's.
+    time = legs["day"].to_numpy().astype(np.int64) * 2_000 + legs["minute"].to_numpy()
+    end = legs["end"].combine_chunks().dictionary_encode().indices.to_numpy().astype(np.int64) * 100_000
+    moved = legs["moved"].combine_chunks()
+    lost, moved = moved.is_null().to_numpy(zero_copy_only=False), moved.fill_null(0).to_numpy()
+    needed, departed = moved[arrives] + min_transfer, moved[~arrives]
+    early, late = min(needed.min(), departed.min()) - 1, max(needed.max(), departed.max()) + 1
+    needed = np.where(lost[arrives], late, needed)
+    departed = np.where(lost[~arrives], early, departed)
+
+    def count(time: np.ndarray) -> np.ndarray:
+        order = np.argsort(time[~arrives], kind="stable")
+        departures = time[~arrives][order]
+        begin = np.searchsorted(departures, time[arrives] + MIN_LAYOVER)
+        stop = np.searchsorted(departures, time[arrives] + MAX_LAYOVER, side="right")
+        made = _at_least(departed[order] - early, begin, stop, needed - early)
+        return np.array([(stop - begin).sum(), made.sum()])
+
+    connections, made = count(time) - count(time + end)
+    return int(connections), int(made)
+
+
+def _at_least(values: np.ndarray, begin: np.ndarray, stop: np.ndarray, least: np.ndarray) -> np.ndarray:
+    """How many of ``values[begin:stop]`` are ``least`` or more, for many ranges at once; no number is negative.
+
+    Goes through the binary digits from the highest.  Values are dealt by their digit, zeros first, and each range
+    follows those that agree with its bound so far.
     """
-    legs = scheduled_legs(flights)
-    returning = _connections(legs, ["end"], min_transfer)
-    less = returning.select("via", (-F.col("connections")).alias("connections"), (-F.col("missed")).alias("missed"))
-    total = _connections(legs, [], min_transfer).unionByName(less).groupBy("via").agg(
-        F.sum("connections").alias("connections"), F.sum("missed").alias("missed")
-    )
-    return total.where("connections > 0").withColumn("missed_rate", F.col("missed") / F.col("connections"))
+    found = np.zeros(len(begin), np.int64)
+    for digit in reversed(range(int(max(values.max(), least.max())).bit_length())):
+        one = (values >> digit & 1).astype(bool)
+        ones = np.concatenate([[0], one.cumsum()])
+        asks = (least >> digit & 1).astype(bool)
+        ones_begin, ones_stop = ones[begin], ones[stop]
+        found += np.where(asks, 0, ones_stop - ones_begin)
+        zeros = len(values) - ones[-1]
+        begin = np.where(asks, zeros + ones_begin, begin - ones_begin)
+        stop = np.where(asks, zeros + ones_stop, stop - ones_stop)
+        values = np.concatenate([values[~one], values[one]])
+    return found + stop - begin
 
 
 def search_journey_options(searches: DataFrame, flights: DataFrame) -> DataFrame:

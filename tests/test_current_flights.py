@@ -50,6 +50,20 @@ def test_connections_break_by_delay_and_lost_flights(spark):
     assert found == [(1, 0, 2, 150), (2, 0, 0, None), (3, 2, 0, 29)]
 
 
+def test_missed_connections_at_a_busy_airport_need_no_pairs_of_legs(spark, capsys):
+    # Made-up traffic: on one day 300 legs land at 08:00 with delays of 0 to 299 minutes, and 300 leave at 10:00 on time.
+    flights = spark.range(600).selectExpr(
+        "DATE '2013-01-31' AS flight_date", "if(id < 300, 'A', 'HUB') AS origin", "if(id < 300, 'HUB', if(id < 400, 'A', 'B')) AS dest",
+        "if(id < 300, '0700', '1000') AS crs_dep_time", "if(id < 300, '0800', '1200') AS crs_arr_time",
+        "0 AS cancelled", "0 AS diverted", "0 AS dep_delay", "if(id < 300, int(id), 0) AS arr_delay",
+    )
+    found = connections.missed_connections(flights)
+    found.explain()
+    assert "Join" not in capsys.readouterr().out
+    # 200 departures don't go back to A; arrivals up to 90 minutes late leave the 30 minutes that are needed.
+    assert [tuple(r)[:3] for r in found.collect()] == [("HUB", 300 * 200, 209 * 200)]
+
+
 def test_delay_passed_on_to_the_next_leg(spark):
     legs = [("1", "0800", "20.00"), ("2", "1000", "5.00"), ("3", "1200", "-3.00"), ("4", "1400", None)]
     rows = [{"Tail_Number": "N1", "Flight_Number_Reporting_Airline": n, "CRSDepTime": t, "DepDelay": d} for n, t, d in legs]
