@@ -9,7 +9,7 @@ from tarmac.operators import models, network, rotations, search
 from tarmac.plans import jobs
 from tarmac.schema import FILE_COLUMNS
 from tarmac.session import new_folder
-from tarmac.sources.flights import clean_flights, load_flights, read_flight_files
+from tarmac.sources.flights import SPLIT_BYTES, SPLIT_SETTING, clean_flights, load_flights, read_flight_files, read_flight_records
 
 
 def test_a_long_chain_of_airports_is_one_component(spark):
@@ -94,6 +94,21 @@ def test_connections_at_a_busy_airport_need_no_pairs_of_legs(spark, capsys):
     assert {tuple(r)[1:2] + tuple(r)[3:] for r in rows} == {("HUB", 2 * 60 * 60, 120.0)}
 
 
+def test_flight_records_are_read_in_small_splits(spark, sf001):
+    before = spark.conf.get(SPLIT_SETTING, None)
+    try:
+        spark.conf.unset(SPLIT_SETTING)
+        read_flight_records(spark, sf001)
+        assert int(spark.conf.get(SPLIT_SETTING)) == SPLIT_BYTES
+        spark.conf.set(SPLIT_SETTING, "1m")  # a session's own bound stays
+        read_flight_records(spark, sf001)
+        assert spark.conf.get(SPLIT_SETTING) == "1m"
+    finally:
+        spark.conf.unset(SPLIT_SETTING)
+        if before is not None:
+            spark.conf.set(SPLIT_SETTING, before)
+
+
 def test_quarantine_writes_both_tables(spark, odd_dir):
     output = new_folder(spark, "checked")
     failing = jobs.quarantine_bad_records_job(spark, odd_dir, output).count()
