@@ -27,12 +27,6 @@ def scheduled_legs(flights: DataFrame) -> DataFrame:
     return legs.where("dest != '' AND arr >= dep")
 
 
-def _departure_hours(arrival: str) -> Column:
-    # The hours in which a connecting flight may leave: at most five.
-    first, last = (F.floor((F.col(arrival) + wait) / 60) for wait in (MIN_LAYOVER, MAX_LAYOVER))
-    return F.explode(F.sequence(first, last))
-
-
 def missed_connections(flights: DataFrame, min_transfer: int = 30) -> DataFrame:
     """Per connecting airport, planned connections and those that delays or lost flights broke.
 
@@ -109,7 +103,8 @@ def _at_least(values: np.ndarray, begin: np.ndarray, stop: np.ndarray, least: np
 def search_journey_options(searches: DataFrame, flights: DataFrame) -> DataFrame:
     """Per search from one airport to another: direct flights, one-stop journeys and the shortest time.
 
-    Each day and pair of airports asked for is worked out once, however many forms ask for it.
+    Each day and pair of airports asked for is worked out once, however many forms ask for it.  A day's legs are sorted, and
+    each leg from the first airport counts the onward legs that it can wait for, so pairs of legs never become rows.
     """
     journey = ["flight_date", "origin", "dest"]
     forms = searches.where("origin_input != '' AND dest_input != ''").select(
@@ -119,34 +114,77 @@ def search_journey_options(searches: DataFrame, flights: DataFrame) -> DataFrame
         F.upper("dest_input").alias("dest"),
     )
     asked = forms.select(*journey).distinct()
-    legs = scheduled_legs(flights.where("NOT (cancelled <=> 1)"))
-    direct = legs.groupBy(*journey).agg(F.count("*").alias("direct"), F.min(F.col("arr") - F.col("dep")).alias("minutes"))
-    first = legs.groupBy("flight_date", "origin", F.col("dest").alias("via"), "arr").agg(
-        F.count("*").alias("arriving"), F.max("dep").alias("start")
-    )
-    second = legs.groupBy("flight_date", F.col("origin").alias("via"), "dest", "dep").agg(
-        F.count("*").alias("departing"), F.min("arr").alias("end")
+    legs = scheduled_legs(flights.where("NOT (cancelled <=> 1)")).select(*journey, "dep", "arr")
+    options = asked.groupBy("flight_date").cogroup(legs.groupBy("flight_date")).applyInArrow(
+        _journey_options, "flight_date date, origin string, dest string, direct long, one_stop long, shortest_minutes int"
     )
-    stops = (
-        asked.where("origin != dest")
-        .join(first, ["flight_date", "origin"])
-        .withColumn("hour", _departure_hours("arr"))
-        .join(second.withColumn("hour", F.floor(F.col("dep") / 60)), ["flight_date", "via", "dest", "hour"])
-        .where((F.col("dep") - F.col("arr")).between(MIN_LAYOVER, MAX_LAYOVER))
-        .groupBy(*journey)
-        .agg(
-            F.sum(F.col("arriving") * F.col("departing")).alias("one_stop"),
-            F.min(F.col("end") - F.col("start")).alias("stop_minutes"),
-        )
-    )
-    return forms.join(direct, journey, "left").join(stops, journey, "left").select(
+    return forms.join(options, journey, "left").select(
         "search_id",
         F.coalesce("direct", F.lit(0)).alias("direct"),
         F.coalesce("one_stop", F.lit(0)).alias("one_stop"),
-        F.least("minutes", "stop_minutes").alias("shortest_minutes"),
+        "shortest_minutes",
     )
 
 
+#: First legs that are looked up at once, to bound the memory of a busy day.
+LEGS_AT_ONCE = 1_000_000
+_NEVER = 1 << 20
+
+
+def _journey_options(asked: pa.Table, legs: pa.Table) -> pa.Table:
+    """The pairs of airports asked for on one day, with their direct flights, one-stop journeys and shortest time."""
+    names = [*asked["origin"].chunks, *asked["dest"].chunks, *legs["origin"].chunks, *legs["dest"].chunks]
+    codes = pa.chunked_array(names, pa.string()).combine_chunks().dictionary_encode()
+    airports = len(codes.dictionary)
+    ends = [len(asked), 2 * len(asked), 2 * len(asked) + len(legs)]
+    start, goal, origin, dest = np.split(codes.indices.to_numpy(zero_copy_only=False).astype(np.int64), ends)
+    dep, arr = (legs[c].to_numpy().astype(np.int64) for c in ("dep", "arr"))
+
+    # No layover reaches the next route's minutes.
+    route = (dest * airports + origin) * 2_000
+    order = np.argsort(route + dep)
+    leaving, landing = (route + dep)[order], _Least(arr[order])
+    routes, minutes = np.sort(route), (arr - dep)[np.lexsort((arr - dep, route))]
+    begin, stop = (np.searchsorted(routes, (goal * airports + start) * 2_000, side) for side in ("left", "right"))
+    direct, one_stop = stop - begin, np.zeros(len(asked), np.int64)
+    shortest = np.full(len(asked), _NEVER)
+    shortest[direct > 0] = minutes[begin[direct > 0]]
+
+    by_origin = np.argsort(origin, kind="stable")
+    begin, stop = (np.searchsorted(origin[by_origin], start, side) for side in ("left", "right"))
+    changing = np.flatnonzero((stop > begin) & (start != goal))
+    firsts = (stop - begin)[changing]
+    for some in np.split(changing, np.flatnonzero(np.diff(firsts.cumsum() // LEGS_AT_ONCE)) + 1):
+        if not len(some):
+            continue
+        count = (stop - begin)[some]
+        places = count.cumsum() - count
+        first = by_origin[np.arange(count.sum()) + np.repeat(begin[some] - places, count)]
+        onward = (np.repeat(goal[some], count) * airports + dest[first]) * 2_000 + arr[first]
+        earliest, latest = np.searchsorted(leaving, onward + MIN_LAYOVER), np.searchsorted(leaving, onward + MAX_LAYOVER, side="right")
+        one_stop[some] = np.add.reduceat(latest - earliest, places)
+        shortest[some] = np.minimum(shortest[some], np.minimum.reduceat(landing.between(earliest, latest) - dep[first], places))
+    found = pa.array(shortest, pa.int32(), mask=direct + one_stop == 0)
+    return asked.append_column("direct", pa.array(direct)).append_column("one_stop", pa.array(one_stop)).append_column("shortest_minutes", found)
+
+
+class _Least:
+    """Smallest of ``values[begin:stop]`` for many ranges at once, from the minima of all runs of 1, 2, 4, ... values."""
+
+    def __init__(self, values: np.ndarray) -> None:
+        self.runs = [values]
+
+    def between(self, begin: np.ndarray, stop: np.ndarray) -> np.ndarray:
+        least, length = np.full(len(begin), 2 * _NEVER), stop - begin
+        for power in range(int(length.max(initial=0)).bit_length()):
+            width = 1 << power
+            if power == len(self.runs):
+                self.runs.append(np.minimum(self.runs[-1][: -width // 2], self.runs[-1][width // 2 :]))
+            fits = np.flatnonzero((length >= width) & (length < 2 * width))
+            least[fits] = np.minimum(self.runs[power][begin[fits]], self.runs[power][stop[fits] - width])
+        return least
+
+
 _LEGS_SQL = f"""
 SELECT * FROM (
   SELECT * REPLACE (upper(trim(dest)) AS dest), {hhmm_minutes_sql('crs_dep_time')} AS dep,

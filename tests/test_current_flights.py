@@ -1,6 +1,9 @@
 """Jobs over the latest version of each flight and over gate times, with results worked out by hand."""
 
 import datetime as dt
+import re
+
+from pyspark.sql import functions as F
 
 from tarmac.operators import connections, gate_times, rotations, versions
 from tarmac.schema import RECORD_COLUMNS, RECORD_SCHEMA
@@ -50,6 +53,33 @@ def test_connections_break_by_delay_and_lost_flights(spark):
     assert found == [(1, 0, 2, 150), (2, 0, 0, None), (3, 2, 0, 29)]
 
 
+def test_journey_options_of_a_busy_day_need_no_pairs_of_legs(spark, monkeypatch, capsys):
+    # Made-up traffic: every minute from 06:00 a leg of 50 minutes to a hub, from 08:00 one of 30 or 90 minutes onwards.
+    monkeypatch.setattr(connections, "LEGS_AT_ONCE", 70)
+    minute = "lpad(string((m div 60) * 100 + m % 60), 4, '0')"
+    flights = spark.range(600).selectExpr("id", "int(if(id < 300, 360 + id, 480 + id - 300)) AS dep").selectExpr(
+        "DATE '2013-01-31' AS flight_date", "if(id < 300, if(id % 3 = 0, 'C', 'A'), 'HUB') AS origin", "if(id < 300, 'HUB', 'B') AS dest",
+        "dep", "int(dep + if(id < 300, 50, if(id % 7 = 0, 30, 90))) AS arr", "0 AS cancelled",
+    ).withColumns({f"crs_{end}_time": F.expr(minute.replace("m ", f"{end} ")) for end in ("dep", "arr")})
+    legs = [(r.origin, r.dest, r.dep, r.arr) for r in flights.collect()]
+    day = dt.date(2013, 1, 31)
+    asked = [("A", "B"), ("C", "B"), ("A", "B"), ("B", "A"), ("HUB", "B"), ("A", "HUB"), ("A", "A")]
+    searches = spark.createDataFrame(
+        [(i, day, *pair) for i, pair in enumerate(asked)] + [(7, dt.date(2013, 2, 1), "A", "B")],
+        "search_id long, search_date date, origin_input string, dest_input string",
+    )
+    result = connections.search_journey_options(searches, flights.drop("dep", "arr"))
+    want = []
+    for i, (origin, dest) in enumerate(asked):
+        direct = [a[3] - a[2] for a in legs if a[:2] == (origin, dest)]
+        stops = [b[3] - a[2] for a in legs if a[0] == origin for b in legs if b[:2] == (a[1], dest) and 45 <= b[2] - a[3] <= 240 and origin != dest]
+        want.append((i, len(direct), len(stops), min(direct + stops, default=None)))
+    result.explain()
+    # Forms meet results, and nothing else is joined.
+    assert len(re.findall(r"\b\w*(?:HashJoin|MergeJoin)\b", capsys.readouterr().out)) == 1
+    assert sorted(tuple(r) for r in result.collect()) == [*want, (7, 0, 0, None)]
+
+
 def test_missed_connections_at_a_busy_airport_need_no_pairs_of_legs(spark, capsys):
     # Made-up traffic: on one day 300 legs land at 08:00 with delays of 0 to 299 minutes, and 300 leave at 10:00 on time.
     flights = spark.range(600).selectExpr(
