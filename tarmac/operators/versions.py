@@ -72,6 +72,11 @@ def has_flight_key() -> Column:
     return day.isNotNull() & number.isNotNull() & F.coalesce((airline != "") & (origin != ""), F.lit(False))
 
 
+def flight_key() -> Column:
+    """The normalized key of the flight that a delivered row names; null where a part of it is null or empty."""
+    return F.when(has_flight_key(), F.struct(*[part.alias(name) for name, part in zip(FLIGHT_KEY, _record_key().values())]))
+
+
 def latest_records(records: DataFrame, *within: Column) -> DataFrame:
     """The latest delivered row of each flight, as delivered; rows without a full key are skipped.
 

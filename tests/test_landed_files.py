@@ -74,6 +74,24 @@ def test_ledger_keeps_the_first_file_of_each_flight(spark, scratch, files_per_ba
     assert sorted(map(str, ledger.read_ledger(spark, store).collect())) == before
 
 
+def test_ledger_batches_read_no_earlier_ones(spark, scratch):
+    landing, store = os.path.join(scratch, "landing"), os.path.join(scratch, "store")
+    os.mkdir(landing)
+    land(landing, "a", [{}, {"Origin": "CCC"}])
+    ledger.streaming_delivery_ledger(spark, landing, store, 1)
+    kept = os.path.join(scratch, "kept")
+    os.mkdir(kept)
+    for name in os.listdir(store):
+        if name != "progress":
+            os.rename(os.path.join(store, name), os.path.join(kept, name))
+    # The next batch finds nothing stored, and still its flight is known once both are there.
+    land(landing, "b", [{}, {"Origin": "DDD"}], loaded="2013-03-01T00:00:00.000000Z")
+    ledger.streaming_delivery_ledger(spark, landing, store, 1)
+    os.rename(os.path.join(kept, "ledger", "batch=0"), os.path.join(store, "ledger", "batch=0"))
+    found = sorted(map(tuple, ledger.read_ledger(spark, store).drop("loaded_at").collect()))
+    assert found == [("a", 2, 2, 2, 0), ("b", 2, 2, 1, 1)]
+
+
 def test_ledger_never_enters_a_file_with_another_header(spark, scratch):
     landing, store = os.path.join(scratch, "landing"), os.path.join(scratch, "store")
     os.mkdir(landing)
