@@ -1,6 +1,7 @@
 """Cases that once gave wrong results: long route chains, odd text forms, panels, criteria."""
 
 import datetime
+import os
 
 import pytest
 
@@ -9,7 +10,8 @@ from tarmac.operators import models, network, rotations, search
 from tarmac.plans import jobs
 from tarmac.schema import FILE_COLUMNS
 from tarmac.session import new_folder
-from tarmac.sources.flights import SPLIT_BYTES, SPLIT_SETTING, clean_flights, load_flights, read_flight_files, read_flight_records
+from tarmac.sources import flights as flight_source
+from tarmac.sources.flights import SHUFFLE_SETTING, SPLIT_BYTES, SPLIT_SETTING, clean_flights, load_flights, read_flight_files, read_flight_records
 
 
 def test_a_long_chain_of_airports_is_one_component(spark):
@@ -121,3 +123,22 @@ def test_models_of_no_flights_are_empty(spark, sf001):
     assert models.arrival_delay_model(flights).count() == 0
     clusters = models.airport_delay_clusters(flights, jobs.airport_lookup_job(spark, sf001))
     assert clusters.count() == 0 and "cluster" in clusters.columns
+
+
+def test_shuffles_get_more_partitions_with_larger_tables(spark, sf001, monkeypatch):
+    before = spark.conf.get(SHUFFLE_SETTING, None)
+    spark.conf.unset(SHUFFLE_SETTING)
+    try:
+        read_flight_records(spark, sf001)
+        assert spark.conf.get(SHUFFLE_SETTING, None) is None  # the session's number is enough
+        monkeypatch.setattr(flight_source, "SPLIT_BYTES", 10_000)
+        read_flight_records(spark, sf001)
+        raised = int(spark.conf.get(SHUFFLE_SETTING))
+        assert raised > 4 * os.path.getsize(os.path.join(sf001, "flight_records.parquet")) // 10_000 > 8
+        monkeypatch.setattr(flight_source, "SPLIT_BYTES", 100_000)
+        read_flight_records(spark, sf001)
+        assert int(spark.conf.get(SHUFFLE_SETTING)) == raised
+    finally:
+        spark.conf.unset(SHUFFLE_SETTING)
+        if before is not None:
+            spark.conf.set(SHUFFLE_SETTING, before)
