@@ -1,6 +1,7 @@
 """Delivered CSV files: inferred types, one read for several queries, and the ledger of a stream.  All rows are made up."""
 
 import datetime as dt
+import gzip
 import os
 
 import pytest
@@ -44,6 +45,13 @@ def test_other_headers_are_refused(spark, scratch, infer):
         read_flight_files(spark, scratch, infer_types=infer).collect()
 
 
+def test_compressed_files_are_read_like_others(spark, scratch):
+    land(scratch, "a", [{"Origin": "AAA"}], FILE_COLUMNS)
+    with open(os.path.join(scratch, "a.csv"), "rb") as plain, gzip.open(os.path.join(scratch, "b.csv.gz"), "wb") as packed:
+        packed.write(plain.read().replace(b"AAA", b"CCC"))
+    assert sorted(r.Origin for r in read_flight_files(spark, scratch).collect()) == ["AAA", "CCC"]
+
+
 def test_dashboard_reads_the_files_once(spark, scratch):
     land(scratch, "a", [{"ArrDelay": "10"}, {}])
     records = read_flight_files(spark, scratch, with_load=True)
